@@ -178,8 +178,7 @@ def pandas_model(fn: Callable, name: str = "custom_model") -> Model:
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
-    @pandas_udf("double")
-    def _predict(ghi: pd.Series, temp: pd.Series) -> pd.Series:
+    def _predict(ghi, temp):
         try:
             out = pd.Series(fn(ghi, temp), index=ghi.index, dtype="float64")
         except Exception:
@@ -192,8 +191,11 @@ def pandas_model(fn: Callable, name: str = "custom_model") -> Model:
             out = pd.Series(values, index=ghi.index, dtype="float64")
         return out
 
+    _predict.__annotations__ = {"ghi": pd.Series, "temp": pd.Series, "return": pd.Series}
+    predict = pandas_udf(_predict, "double")
+
     def model(df: DataFrame) -> Column:
-        return _predict(_g(), _t())
+        return predict(_g(), _t())
 
     model.__name__ = name
     return model
@@ -215,7 +217,12 @@ def classify_with_failures(metrics: DataFrame, rules: Sequence[Rule] | None = No
     """
     from .deadletter import dead_letter_rows
 
+    from pyspark import StorageLevel
+
+    # One row per window (not per reading): persisting it lets both outputs
+    # filter scored rows instead of re-running the model for each of them.
     scored = classify(metrics, rules, model).withColumn("_failed", score_failed())
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     good = scored.filter(~F.col("_failed")).drop("_failed")
     bad = scored.filter(F.col("_failed")).drop("_failed")
     payload = F.to_json(F.struct(*[c for c in bad.columns]))

@@ -15,9 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.numeric import exact_mean, round_half_even, scaled, unscaled
-from ..functions.windows import WINDOW
+from ..functions.windows import WINDOW, bucket_start_of
 
 WINDOW_METRIC_COLUMNS = [
     "plant_id", "bucket_start", "bucket_end", "window_start", "window_end",
@@ -29,6 +30,22 @@ WINDOW_METRIC_COLUMNS = [
 SUM_COLUMNS = {"lmd_ghi": "ghi_e8", "power_mw": "power_e8", "module_temp_c": "temp_e8"}
 
 
+def _partial_schema() -> T.StructType:
+    return T.StructType([
+        T.StructField("plant_id", T.StringType()), T.StructField("reading_count", T.LongType()),
+        T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+        T.StructField("ghi_e8", T.LongType()), T.StructField("power_e8", T.LongType()),
+        T.StructField("temp_e8", T.LongType()), T.StructField("max_power_mw", T.DoubleType()),
+        T.StructField("min_power_mw", T.DoubleType()), T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("bucket_end", T.TimestampType()),
+    ])
+
+
+def partial_schema() -> T.StructType:
+    """Schema of stored window partials (a new object each call, safe to extend)."""
+    return _partial_schema()
+
+
 def _partial_aggs(ts: str = "timestamp") -> list[Column]:
     return [
         F.count(F.lit(1)).alias("reading_count"),
@@ -95,17 +112,17 @@ def window_metrics(readings: DataFrame, duration: str = WINDOW, slide: str | Non
     return finish_windows(window_partials(readings, duration=duration, slide=slide))
 
 
-def pane_partials(readings: DataFrame, arrival: str = "received_at", pane: str = "1 minute") -> DataFrame:
+def pane_partials(readings: DataFrame, arrival: str = "received_at", pane_seconds: int = 60) -> DataFrame:
     """Discarding panes in batch: the rows of one plant and window that arrived in
-    the same ``pane`` of arrival time.  Each pane keeps exact partial sums so a
+    the same ``pane_seconds`` of arrival time (epoch-aligned).  Each pane keeps exact partial sums so a
     later merge reproduces the window exactly."""
-    pane_time = F.window(arrival, pane).start.alias("pane_time")
+    pane_time = bucket_start_of(F.col(arrival), pane_seconds).alias("pane_time")
     return window_partials(readings, extra_keys=[pane_time])
 
 
-def pane_metrics(readings: DataFrame, arrival: str = "received_at", pane: str = "1 minute") -> DataFrame:
+def pane_metrics(readings: DataFrame, arrival: str = "received_at", pane_seconds: int = 60) -> DataFrame:
     """Public pane rows: partial sums as doubles (exact decimal sums rounded once)."""
-    p = pane_partials(readings, arrival, pane)
+    p = pane_partials(readings, arrival, pane_seconds)
     return p.select(
         "plant_id", "bucket_start", "pane_time", "reading_count", "window_start", "window_end",
         unscaled("ghi_e8").alias("sum_ghi"),
