@@ -12,7 +12,7 @@ from ..operators import payloads as P
 from ..operators.deadletter import dead_letter_rows, payload_text
 from ..session import apply_required_conf
 from ..sources.tables import read_payloads as _read_payloads
-from ..sources.tables import table_path
+from ..sources.tables import spread, table_path
 
 
 def _payloads(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
@@ -23,12 +23,13 @@ def _payloads(spark: SparkSession, tables_dir: str, with_position: bool = False)
         # byte-identical redeliveries, and stay the same on every rerun.
         df = df.select("*", F.col("_metadata.file_name").alias("_src_file"),
                        F.col("_metadata.row_index").alias("_src_row"))
-    return df
+    return spread(df)
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored raw messages read with the declared schema; nothing parsed or dropped."""
-    return _payloads(spark, tables_dir)
+    apply_required_conf(spark)
+    return _read_payloads(spark, tables_dir)
 
 
 def dedup_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def dedup_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     A mergeable ``any_value`` per id reduces a heavily redelivered message
     map-side before the shuffle.
     """
-    df = _payloads(spark, tables_dir)
+    df = _read_payloads(spark, tables_dir)
     return df.groupBy("message_id").agg(F.any_value(F.struct("publish_time", "value")).alias("r")).select(
         "message_id", "r.publish_time", "r.value")
 
