@@ -34,8 +34,11 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data files or partition folders."""
     fs, hpath = _fs_path(spark, path)
-    return fs.exists(hpath) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
