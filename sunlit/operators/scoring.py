@@ -113,11 +113,11 @@ def default_rules() -> list[Rule]:
 Model = Callable[[DataFrame], Column]
 
 
-def reference_model(df: DataFrame) -> Column:
+def builtin_model(df: DataFrame) -> Column:
     return expected_power()
 
 
-def with_prediction(metrics: DataFrame, model: Model = reference_model) -> DataFrame:
+def with_prediction(metrics: DataFrame, model: Model = builtin_model) -> DataFrame:
     return metrics.withColumn("predicted_power_mw", model(metrics))
 
 
@@ -138,7 +138,7 @@ def pick_anomaly(rules: Sequence[Rule]) -> Column:
 
 
 def classify(metrics: DataFrame, rules: Sequence[Rule] | None = None,
-             model: Model | None = reference_model) -> DataFrame:
+             model: Model | None = builtin_model) -> DataFrame:
     """Predict power (``model=None`` keeps an existing prediction), run the
     rules in order and keep the winning type and score.  Normal windows stay,
     typed ``none`` with score 0."""
@@ -209,7 +209,7 @@ def score_failed() -> Column:
 
 
 def classify_with_failures(metrics: DataFrame, rules: Sequence[Rule] | None = None,
-                           model: Model = reference_model) -> tuple[DataFrame, DataFrame]:
+                           model: Model = builtin_model) -> tuple[DataFrame, DataFrame]:
     """Classify and split: (scored windows, dead-letter rows of step ``score``).
 
     A window whose prediction or score is not a finite number is not stored as

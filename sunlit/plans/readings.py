@@ -133,7 +133,7 @@ def calibrated_classification(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.calibrated_classification(windows.window_metrics(_readings(spark, tables_dir)))
 
 
-def _vectorised_reference(ghi, temp):
+def _vectorised_builtin(ghi, temp):
     """The expected-power formula written as a vectorised pandas function."""
     import numpy as np
 
@@ -148,7 +148,7 @@ def custom_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     dead-letter output (see ``scoring.classify_with_failures``).
     """
     m = windows.window_metrics(_readings(spark, tables_dir))
-    good, _ = scoring.classify_with_failures(m, model=scoring.pandas_model(_vectorised_reference))
+    good, _ = scoring.classify_with_failures(m, model=scoring.pandas_model(_vectorised_builtin))
     return good.select(*CLASSIFIED_COLUMNS)
 
 

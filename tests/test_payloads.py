@@ -10,7 +10,7 @@ from sunlit import schemas
 from sunlit.operators import payloads as P
 from sunlit.plans import payloads as PP
 
-from . import payload_reference as ref
+from . import python_contract as ref
 
 BASE = {
     "event_id": "123", "plant_id": "plant-1", "sensor_id": "sensor-1", "sensor_type": "inverter",
@@ -29,7 +29,8 @@ def body(**changes):
     return json.dumps(d).encode()
 
 
-# Hand-made bodies covering each accepted and rejected case of the contract.
+# Hand-made bodies covering each accepted and rejected case of the contract; all ids,
+# plants and values are made up for the test.
 CASES = {
     "base": (body(), True),
     "optional": (body(wind_speed_ms=5.0, humidity_pct=20.0), True),
@@ -106,7 +107,7 @@ def test_case_values(case_frame):
     assert any(e.startswith("extra_field") for e in got["extra_key"].errors)
 
 
-def _compare_with_reference(spark, tables_dir):
+def _compare_with_python_contract(spark, tables_dir):
     df = spark.read.schema(schemas.PAYLOAD).parquet(os.path.join(tables_dir, "payloads.parquet"))
     checked = P.checked(df).select(
         "value", "utf8_ok", "is_object", "missing_keys", "unknown_keys", "wrong_type", "schema_ok", "strings_ok",
@@ -133,12 +134,12 @@ def _compare_with_reference(spark, tables_dir):
     assert not mismatches, mismatches[:5]
 
 
-def test_sf001_matches_reference(spark, sf001):
-    _compare_with_reference(spark, sf001)
+def test_sf001_matches_python_contract(spark, sf001):
+    _compare_with_python_contract(spark, sf001)
 
 
-def test_odd_matches_reference(spark, data_root):
-    _compare_with_reference(spark, os.path.join(data_root, "odd"))
+def test_odd_matches_python_contract(spark, data_root):
+    _compare_with_python_contract(spark, os.path.join(data_root, "odd"))
 
 
 def test_valid_plus_rejected_is_input(spark, sf001):
