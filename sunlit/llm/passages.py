@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from .rolling import PrefixHashes, mix, ranges, runs, window_anchors, word_bounds
 
 BATCHES_PER_PARTITION = 4
+#: Bytes of passages that are compared at once; a bucket is worked off in such parts.
+PART_BYTES = 4 << 20
 _KEYS = "bucket int, batch int, keys binary, counts binary"
 _SENT = "bucket int, batch int, hashes binary, anchors binary, sizes binary, offsets binary, windows binary, notes binary, data binary"
 _FOUND = "batch int, hashes binary, windows binary, marks binary"
@@ -192,11 +194,23 @@ def shared_passages(
     def compare_passages(bucket: pa.Table) -> pa.Table:
         kinds = {"hashes": "<u8", "anchors": "<u8", "sizes": "<i8", "offsets": "<i4", "windows": "<i4", "notes": "<i8", "data": np.uint8}
         all_of = {k: _joined(bucket[k], v) for k, v in kinds.items()}
-        marks = compare(all_of)
+        marks = in_parts(all_of)
         cuts = np.cumsum([0, *(len(h) // 8 for h in bucket["hashes"].to_pylist())])
         places = np.r_[0, np.cumsum(all_of["windows"], dtype=np.int64)]
         return _table(_FOUND, [(batch, all_of["hashes"][a:b].tobytes(), all_of["windows"][a:b].tobytes(), marks[places[a] : places[b]].astype("<i8").tobytes()) for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:])])
 
+    def in_parts(sent: dict) -> np.ndarray:
+        parts = len(sent["data"]) // PART_BYTES + 1
+        part = ((sent["anchors"] & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)
+        begin, place = (np.cumsum(sent[c], dtype=np.int64) - sent[c] for c in ("sizes", "windows"))
+        marks = np.empty(int(sent["windows"].sum()), np.int64)
+        for number in range(parts):
+            if len(own := np.flatnonzero(part == number)):
+                some = {k: v[own] for k, v in sent.items() if k != "data"}
+                some["data"] = sent["data"][ranges(begin[own], some["sizes"])]
+                marks[ranges(place[own], some["windows"])] = compare(some)
+        return marks
+
     def apply(batch: pa.Table, found: pa.Table) -> pa.Table:
         scan = Scan(batch["text"], spec)
         hashes, windows, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("windows", "<i4"), ("marks", "<i8")))

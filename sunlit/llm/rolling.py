@@ -26,7 +26,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``size`` of each."""
-    return _powers(1 << max(16, int(size).bit_length()))
+    return _powers((size >> 20) + 1 << 20)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
