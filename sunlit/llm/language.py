@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -88,11 +88,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in zip(*rows[i : i + 50_000])], ["lang", "word", "n"])
 
     words = chosen.select("text", "lang").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    languages = [r[0] for r in words.select("lang").distinct().limit(200).collect()]
-    counts = {}
-    for lang in languages:
-        top = words.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(TRAIN_WORDS)
-        counts[lang] = {r["word"]: r["n"] for r in top.collect()}
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for row in words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TRAIN_WORDS).collect():
+        counts[row["lang"]][row["word"]] = row["n"]
     return LanguageModel(counts)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .byte_repeats import remove_repeated_bytes
 from .decontaminate import remove_test_items
 from .language import crc_part, fit_languages, identify_languages
+from .licenses import scan_licenses
 from .packing import pack_documents
 from .simhash import near_duplicates
 from .storage import shared_folder
@@ -89,3 +90,8 @@ def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose SimHash fingerprints differ in at most 3 bits, as components."""
     return near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(table(spark, tables_dir, "documents"))
