@@ -6,6 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -13,6 +14,8 @@ from .rolling import ranges
 
 #: Words whose ids a worker keeps; beyond it starts anew.
 CACHED_WORDS = 1_000_000
+#: Marks that are a token of their own after a word.
+_ENDS = (".", ",", ";", ":", "!", "?")
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: White space and controls that regular expression engines class differently.
 _UNUSUAL = re.compile(r"[^\S \t\n]|[\x00-\x08\x0e-\x1f\x7f-\x9f]")
@@ -37,6 +40,7 @@ class WordEncoder:
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, number in vocabulary.items():
             self.edge[number] = token.endswith(self.suffix) if self.suffix else token.startswith("Ġ")
+        self.ends = {mark: ids[0] for mark, ids in zip(_ENDS, self._encode(list(_ENDS)))}
         self._forget()
 
     def _forget(self) -> None:
@@ -62,7 +66,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; plain ones many at a time, told apart by the tokens at their edges."""
-        plain = [w for w in words if w.isalpha()]
+        ended = [w for w in words if w[-1:] in _ENDS and w[:-1].isalpha()]
+        plain = list({w for w in words if w.isalpha()} | {c for w in ended if (c := w[:-1]) not in self.words})
         for i in range(0, len(plain), 4096):
             some = plain[i : i + 4096]
             groups = [some[j : j + 64] for j in range(0, len(some), 64)]
@@ -74,6 +79,15 @@ class WordEncoder:
             bounds = np.r_[0, edges + 1] if self.suffix else np.r_[edges, len(ids)]
             first = self._add(ids, np.diff(bounds))
             self.words.update(zip(some, range(first, first + len(some))))
+        if ended := [w for w in ended if w[:-1] in self.words]:
+            core = np.array([self.words[w[:-1]] for w in ended])
+            sizes = self.size[core]
+            ids = np.empty(int(sizes.sum()) + len(core), np.int64)
+            last = np.cumsum(sizes + 1) - 1
+            ids[ranges(last - sizes, sizes)] = self.pool[ranges(self.start[core], sizes)]
+            ids[last] = [self.ends[w[-1]] for w in ended]
+            first = self._add(ids, sizes + 1)
+            self.words.update(zip(ended, range(first, first + len(ended))))
         rest = [w for w in dict.fromkeys(words) if w not in self.words]
         if not self.suffix:
             odd = [w for w in rest if not w or w[0].isspace() or w[-1].isspace() or _UNUSUAL.search(w)]
@@ -93,20 +107,33 @@ class WordEncoder:
             self._keep(self.other, new, [""] * len(new))
         return [self.other[u] for u in units]
 
+    def _spaced(self, texts: list[str | None], split: list[list[str]], numbers: list[int]) -> tuple[list[int], list[int]]:
+        """Correct the first word of each text, which has no space before it, and unusual texts."""
+        out, counts, at = [], [], 0
+        for text, words in zip(texts, split):
+            own = numbers[at : at + len(words)]
+            at += len(words)
+            if own:
+                own = self._exact(text) if -1 in own else self._exact(words[0]) + own[1:]
+            out += own
+            counts.append(len(own))
+        return out, counts
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and how many each text has. Null is empty."""
         if len(self.words) + len(self.other) > CACHED_WORDS:
             self._forget()
+        if self.suffix:
+            texts = [t and t.replace("\n", " ") for t in texts]
         split = [t.split(" ") if t else [] for t in texts]
-        if new := {w for words in split for w in words if w not in self.words}:
-            self._learn(list(new))
-        numbers, counts = [], []
-        for text, words in zip(texts, split):
-            own = list(map(self.words.__getitem__, words))
-            if not self.suffix and words:
-                own = self._exact(text) if -1 in own else self._exact(words[0]) + own[1:]
-            numbers.extend(own)
-            counts.append(len(own))
+        words = list(chain.from_iterable(split))
+        numbers = list(map(self.words.get, words))
+        if None in numbers:
+            self._learn(list({w for w, n in zip(words, numbers) if n is None}))
+            numbers = [self.words[w] if n is None else n for w, n in zip(words, numbers)]
+        counts = [len(own) for own in split]
+        if not self.suffix:
+            numbers, counts = self._spaced(texts, split, numbers)
         at = np.array(numbers, np.int64)
         sizes = self.size[at]
         sums = np.r_[0, np.cumsum(sizes)]

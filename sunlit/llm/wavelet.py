@@ -57,8 +57,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
+        if bits <= 16:
+            values = values.astype(np.uint16)
         for level in range(bits - 1, -1, -1):
-            ones = ((values >> level) & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << level)) != 0
             planes.append(BitPlane.of(ones))
             values = np.concatenate([values[~ones], values[ones]])
         return cls(planes, len(values))
@@ -95,10 +97,11 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.size, np.int64)
-        order = np.arange(self.size)
-        for level, plane in enumerate(self.planes):
-            bits = np.unpackbits(plane.words.view(np.uint8), bitorder="little")[: self.size].astype(bool)
-            values[order[bits]] += 1 << (len(self.planes) - 1 - level)
-            order = np.concatenate([order[~bits], order[bits]])
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
+        for level, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
+            bits = np.unpackbits(plane.words.view(np.uint8), count=self.size, bitorder="little").view(bool)
+            above = np.empty_like(values)
+            above[~bits] = values[:zeros]
+            above[bits] = values[zeros:] | values.dtype.type(1 << level)
+            values = above
         return values
