@@ -1,10 +1,9 @@
 """Exact means and rounding.
 
 Means are taken as the exact decimal sum of the stored values, converted to
-double and divided by the count.  Values are held as integers scaled by 10^8
-(exact for inputs with up to eight decimals), so the sums are plain ``long``
-additions that run in whole-stage codegen and merge exactly across partial
-aggregates, panes and micro-batches.
+double and divided by the count.  Values are summed as decimals with 18 places
+and room for 10^20, so sums merge exactly across partial aggregates, panes and
+micro-batches, in any order.
 
 Rounding to ``n`` decimals works on the exact binary value of the double with
 exact halves going to even: 2.675 -> 2.67, 0.125 -> 0.12, 85.05 -> 85.0.
@@ -18,19 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 10 ** 8
-
-
 def scaled(col: Column | str) -> Column:
-    """The value as a long count of 10^-8 units (exact for <= 8 decimals)."""
+    """The value as an exact decimal (of its shortest text, up to 18 places)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * float(SCALE)).cast("long")
+    return c.cast("decimal(28,18)")
 
 
 def unscaled(total: Column | str) -> Column:
-    """A scaled sum back to double: the decimal sum rounded once to double."""
+    """The decimal sum rounded once to double."""
     c = F.col(total) if isinstance(total, str) else total
-    return c.cast("double") / float(SCALE)
+    return c.cast("double")
 
 
 def exact_mean(scaled_sum: Column | str, count: Column | str) -> Column:

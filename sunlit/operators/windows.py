@@ -1,7 +1,7 @@
 """Per-plant event-time window aggregation.
 
 The aggregate is split in two so it can be merged: ``window_partials`` keeps
-counts, exact scaled sums, extremes and the observed time range per group;
+counts, exact decimal sums, extremes and the observed time range per group;
 ``merge_partials`` adds partials of the same window (panes, micro-batches,
 stored rows); ``finish_windows`` turns a partial into the rounded metrics.
 Catalyst runs the first step as a map-side partial aggregate, so a plant that
@@ -26,16 +26,16 @@ WINDOW_METRIC_COLUMNS = [
     "reading_count",
 ]
 
-# Exact scaled sums kept by partial aggregates (10^-8 units, see functions.numeric).
-SUM_COLUMNS = {"lmd_ghi": "ghi_e8", "power_mw": "power_e8", "module_temp_c": "temp_e8"}
+# Exact decimal sums kept by partial aggregates (decimals, see functions.numeric).
+SUM_COLUMNS = {"lmd_ghi": "ghi_total", "power_mw": "power_total", "module_temp_c": "temp_total"}
 
 
 def _partial_schema() -> T.StructType:
     return T.StructType([
         T.StructField("plant_id", T.StringType()), T.StructField("reading_count", T.LongType()),
         T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-        T.StructField("ghi_e8", T.LongType()), T.StructField("power_e8", T.LongType()),
-        T.StructField("temp_e8", T.LongType()), T.StructField("max_power_mw", T.DoubleType()),
+        T.StructField("ghi_total", T.DecimalType(38, 18)), T.StructField("power_total", T.DecimalType(38, 18)),
+        T.StructField("temp_total", T.DecimalType(38, 18)), T.StructField("max_power_mw", T.DoubleType()),
         T.StructField("min_power_mw", T.DoubleType()), T.StructField("bucket_start", T.TimestampType()),
         T.StructField("bucket_end", T.TimestampType()),
     ])
@@ -51,9 +51,9 @@ def _partial_aggs(ts: str = "timestamp") -> list[Column]:
         F.count(F.lit(1)).alias("reading_count"),
         F.min(ts).alias("window_start"),
         F.max(ts).alias("window_end"),
-        F.sum(scaled("lmd_ghi")).alias("ghi_e8"),
-        F.sum(scaled("power_mw")).alias("power_e8"),
-        F.sum(scaled("module_temp_c")).alias("temp_e8"),
+        F.sum(scaled("lmd_ghi")).alias("ghi_total"),
+        F.sum(scaled("power_mw")).alias("power_total"),
+        F.sum(scaled("module_temp_c")).alias("temp_total"),
         F.max("power_mw").alias("max_power_mw"),
         F.min("power_mw").alias("min_power_mw"),
     ]
@@ -81,9 +81,9 @@ def merge_partials(partials: DataFrame, keys: Sequence[str] = ("plant_id", "buck
         F.sum("reading_count").alias("reading_count"),
         F.min("window_start").alias("window_start"),
         F.max("window_end").alias("window_end"),
-        F.sum("ghi_e8").alias("ghi_e8"),
-        F.sum("power_e8").alias("power_e8"),
-        F.sum("temp_e8").alias("temp_e8"),
+        F.sum("ghi_total").alias("ghi_total"),
+        F.sum("power_total").alias("power_total"),
+        F.sum("temp_total").alias("temp_total"),
         F.max("max_power_mw").alias("max_power_mw"),
         F.min("min_power_mw").alias("min_power_mw"),
     )
@@ -94,11 +94,11 @@ def finish_windows(partials: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     n = F.col("reading_count")
     return partials.select(
         "plant_id", "bucket_start", "bucket_end", "window_start", "window_end",
-        round_half_even(exact_mean("ghi_e8", n), 2).alias("avg_ghi"),
-        round_half_even(exact_mean("power_e8", n), 4).alias("avg_power_mw"),
+        round_half_even(exact_mean("ghi_total", n), 2).alias("avg_ghi"),
+        round_half_even(exact_mean("power_total", n), 4).alias("avg_power_mw"),
         round_half_even("max_power_mw", 4).alias("max_power_mw"),
         round_half_even("min_power_mw", 4).alias("min_power_mw"),
-        round_half_even(exact_mean("temp_e8", n), 1).alias("avg_module_temp_c"),
+        round_half_even(exact_mean("temp_total", n), 1).alias("avg_module_temp_c"),
         n.cast("long").alias("reading_count"),
         *keep,
     )
@@ -125,9 +125,9 @@ def pane_metrics(readings: DataFrame, arrival: str = "received_at", pane_seconds
     p = pane_partials(readings, arrival, pane_seconds)
     return p.select(
         "plant_id", "bucket_start", "pane_time", "reading_count", "window_start", "window_end",
-        unscaled("ghi_e8").alias("sum_ghi"),
-        unscaled("power_e8").alias("sum_power_mw"),
-        unscaled("temp_e8").alias("sum_module_temp_c"),
+        unscaled("ghi_total").alias("sum_ghi"),
+        unscaled("power_total").alias("sum_power_mw"),
+        unscaled("temp_total").alias("sum_module_temp_c"),
         "max_power_mw", "min_power_mw",
     )
 

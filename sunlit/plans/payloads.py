@@ -12,7 +12,7 @@ from ..operators import payloads as P
 from ..operators.deadletter import dead_letter_rows, payload_text
 from ..session import apply_required_conf
 from ..sources.tables import read_payloads as _read_payloads
-from ..sources.tables import spread, table_path
+from ..sources.tables import table_path
 
 
 def _payloads(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
@@ -21,9 +21,9 @@ def _payloads(spark: SparkSession, tables_dir: str, with_position: bool = False)
     if with_position:
         # The file and row position identify a delivery exactly, even among
         # byte-identical redeliveries, and stay the same on every rerun.
-        df = df.select("*", F.col("_metadata.file_name").alias("_src_file"),
+        df = df.select("*", F.col("_metadata.file_path").alias("_src_file"),
                        F.col("_metadata.row_index").alias("_src_row"))
-    return spread(df)
+    return df
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def merge_into_day_table(spark: SparkSession, batch: DataFrame, path: str, day_o
         if replace:
             rows = old.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
         else:
-            rows = old.unionByName(rows.join(old.select(*keys).distinct(), list(keys), "left_anti"))
+            # A retry on another day may bring a stored key with a new partition day.
+            rows = old.unionByName(rows.join(stored.select(*keys).distinct(), list(keys), "left_anti"))
         # The merged rows read the partitions about to be replaced: cut the
         # lineage first (reliable checkpoint in the shared checkpoint folder).
         checkpoint_root(spark)

@@ -38,14 +38,3 @@ def read_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored dead-letter rows from earlier runs."""
     return read_table(spark, tables_dir, "dead_letters", schemas.DEAD_LETTER)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrives in fewer partitions than the cluster
-    has task slots (e.g. one small file with one row group) before CPU-heavy
-    per-row work such as JSON validation.  Large inputs already split into
-    many partitions are returned unchanged, so no shuffle is added at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -72,6 +72,8 @@ def event_time(v):
             if zone and zone != "Z":
                 sign = -1 if zone[0] == "-" else 1
                 digits = zone[1:].replace(":", "")
+                if int(digits[:2]) > 23 or int(digits[2:] or 0) > 59:
+                    return None
                 off = sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:] or 0))
             return base - off
         m = COMPACT.fullmatch(t)

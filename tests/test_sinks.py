@@ -44,3 +44,19 @@ def test_backfill_rerun_leaves_tables_unchanged(spark, sf0001, tmp_path):
     valid_rows = spark.read.parquet(m).agg(F.sum("reading_count")).first()[0]
     rejected = spark.read.parquet(d).filter(F.col("failed_step") == "parse").count()
     assert valid_rows + rejected == total
+
+
+def test_dead_letters_written_again_on_another_day_add_no_rows(spark, sf0001, tmp_path):
+    rows = jobs.rejected_rows(jobs.P.validate(jobs._payloads_with_position(spark, sf0001),
+                                              keep=("message_id", "publish_time", "_src_file", "_src_row")))
+    path = str(tmp_path / "dead")
+    jobs.write_dead_letters(spark, rows, path)
+    first = spark.read.parquet(path).count()
+    jobs.write_dead_letters(spark, rows.withColumn("failure_timestamp", F.expr("failure_timestamp + interval 1 day")), path)
+    assert spark.read.parquet(path).count() == first > 0
+
+
+def test_dead_letter_table_without_rows_reads_back(spark, tmp_path):
+    payloads = spark.createDataFrame([], "message_id string, publish_time timestamp, value binary")
+    payloads.write.parquet(str(tmp_path / "payloads.parquet"))
+    assert jobs.dlq_sink(spark, str(tmp_path)).count() == 0

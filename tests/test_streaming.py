@@ -101,3 +101,15 @@ def test_payload_stream_round_trip(spark, sf0001):
     out = streams.stream_payloads(spark, sf0001)
     src = spark.read.schema(schemas.PAYLOAD).parquet(os.path.join(sf0001, "payloads.parquet"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, src.collect()))
+
+
+def test_table_of_several_files_streams_like_the_batch(spark, sf0001, tmp_path):
+    from sunlit.plans import readings
+    from sunlit.streaming import jobs
+
+    spark.read.parquet(f"{sf0001}/readings.parquet").repartition(3).write.parquet(str(tmp_path / "readings.parquet"))
+    source = jobs.stream_table(spark, str(tmp_path), "readings", jobs.schemas.LANDED_READING, max_files=1)
+    step = jobs.run_foreach_batch
+    seen = []
+    step(source, type("Count", (), {"process": staticmethod(lambda df, i: seen.append(df.count()))}), str(tmp_path / "checkpoint"))
+    assert len(seen) == 3 and sum(seen) == readings.read_readings(spark, sf0001).count()

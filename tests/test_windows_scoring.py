@@ -25,12 +25,12 @@ def test_rounding_is_half_even_on_exact_value(spark):
 
 
 def test_aggregate_case(spark):
-    rows = [reading("plant-1", 0, 1000, 4, 40), reading("plant-1", 0, 800, 2, 30)]
+    rows = [reading("mesa", 0, 431, 1.5, 22), reading("mesa", 0, 130, 0.25, 17), reading("mesa", 0, 0.000000000003, 0.5, 18)]
     m = windows.window_metrics(spark.createDataFrame(rows, schemas.LANDED_READING)).collect()
     assert len(m) == 1
     r = m[0]
     assert (r.reading_count, r.avg_ghi, r.avg_power_mw, r.max_power_mw, r.min_power_mw, r.avg_module_temp_c) == \
-        (2, 900.0, 3.0, 4.0, 2.0, 35.0)
+        (3, 187.0, 0.75, 1.5, 0.25, 19.0)
     assert r.window_start == r.window_end == dt.datetime(2024, 1, 1, 12, 0)
 
 
