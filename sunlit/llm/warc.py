@@ -38,7 +38,8 @@ class ArcRecord(NamedTuple):
 
 
 def plain(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+    """The archive's bytes; read as a stream, as ``gzip.decompress`` copies the rest for each member."""
+    return gzip.GzipFile(fileobj=io.BytesIO(data)).read() if data[:2] == b"\x1f\x8b" else data
 
 
 def arc_records(data: bytes) -> Iterator[ArcRecord]:
