@@ -207,7 +207,7 @@ def validate(payloads: DataFrame, keep: tuple[str, ...] = ("message_id", "publis
     df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
     errors = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(error_list())
     typed = [F.when(F.col("valid"), c).alias(name) for name, c in typed_columns()]
-    extra = [c for c in df.columns if c.startswith("_src_")]
+    extra = [c for c in df.columns if c.startswith("_src_") and c not in keep]
     return df.select(*keep, "valid", errors.alias("errors"), *typed, *extra, "value")
 
 

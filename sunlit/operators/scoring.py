@@ -9,10 +9,11 @@ Callers may replace the expected-power model and the ordered rule list.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default thresholds and model coefficient.
@@ -79,7 +80,8 @@ def _fmt(col: Column, decimals: int) -> Column:
 def thermal_rule(threshold: float = THERMAL_THRESHOLD_C) -> Rule:
     g, p, t, e = _g(), _p(), _t(), _e()
     fired = F.coalesce(t > threshold, F.lit(False))
-    score = F.least((t - threshold) / threshold, F.lit(1.0))
+    excess = (t - threshold) / threshold
+    score = F.when(excess > 1, F.lit(1.0)).otherwise(excess)  # keeps null, which marks a failure
     msg = F.concat(F.lit("thermal_anomaly: module temperature "), _fmt(t, 1),
                    F.lit(f" C above threshold {threshold:.1f} C"))
     return Rule("thermal_anomaly", fired, F.when(fired, score).otherwise(0.0), msg)
@@ -201,36 +203,50 @@ def pandas_model(fn: Callable, name: str = "custom_model") -> Model:
     return model
 
 
-def score_failed() -> Column:
-    """True when the prediction or any score is missing, NaN or infinite."""
-    def bad(c: Column) -> Column:
-        return c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
-    return bad(_e()) | bad(F.col("anomaly_score"))
+def _not_finite(c: Column) -> Column:
+    return c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
+
+
+def score_failed(rules: Sequence[Rule]) -> Column:
+    """True when the prediction, the score or that of a fired rule is missing, NaN or infinite."""
+    failed = _not_finite(_e()) | _not_finite(F.col("anomaly_score"))
+    for rule in rules:
+        failed = failed | (F.coalesce(rule.fired, F.lit(False)) & _not_finite(rule.score.cast("double")))
+    return failed
+
+
+@contextmanager
+def errors_as_null(spark: SparkSession) -> Iterator[None]:
+    """Expressions built inside give null where they would raise, as for a division by zero."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def classify_with_failures(metrics: DataFrame, rules: Sequence[Rule] | None = None,
                            model: Model = builtin_model) -> tuple[DataFrame, DataFrame]:
     """Classify and split: (scored windows, dead-letter rows of step ``score``).
 
-    A window whose prediction or score is not a finite number is not stored as
-    a metric; it goes to the dead-letter output with the aggregate as JSON.
+    A window whose model or rules fail, or give no finite number, is not a metric; it
+    goes to the dead-letter output with the aggregate as JSON.  The scored windows
+    (one row each, not one per reading) are written once, so the model runs once.
     """
+    from ..session import written_once
     from .deadletter import dead_letter_rows
 
-    from pyspark import StorageLevel
-
-    # One row per window (not per reading): persisting it lets both outputs
-    # filter scored rows instead of re-running the model for each of them.
-    scored = classify(metrics, rules, model).withColumn("_failed", score_failed())
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    rules = list(rules) if rules is not None else default_rules()
+    with errors_as_null(metrics.sparkSession):
+        scored = written_once(classify(metrics, rules, model).withColumn("_failed", score_failed(rules)), "scored")
     good = scored.filter(~F.col("_failed")).drop("_failed")
     bad = scored.filter(F.col("_failed")).drop("_failed")
-    payload = F.to_json(F.struct(*[c for c in bad.columns]))
     dlq = dead_letter_rows(
         bad,
-        payload=payload,
+        payload=F.to_json(F.struct(*bad.columns)),
         errors=F.array(F.lit("predicted_power_mw: model or rules gave no finite value")),
         step="score",
-        id_parts=[F.col("plant_id"), F.col("bucket_start").cast("string")],
+        id_parts=[F.col("plant_id"), F.col("bucket_start").cast("string"), F.col("reading_count")],
     )
     return good, dlq

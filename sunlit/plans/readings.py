@@ -5,7 +5,9 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, scoring, windows
@@ -163,14 +165,19 @@ def custom_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.classify(m, rules=rules).select(*CLASSIFIED_COLUMNS)
 
 
+def clear_sky_model(metrics: DataFrame) -> Column:
+    """Expected power from the share of clear-sky irradiance that reached the plant.
+
+    The clear-sky value is a sine over 06:00 to 18:00 UTC.  At night it is 0 and the
+    share is undefined, so this model fails for those windows.
+    """
+    hour = F.hour("bucket_start") + F.minute("bucket_start") / 60
+    clear_sky = F.greatest(F.round(1000 * F.sin((hour - 6) * F.lit(math.pi / 12)), 6), F.lit(0.0))
+    return F.col("max_power_mw") * (F.col("avg_ghi") / clear_sky)
+
+
 def scoring_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead-letter rows (step ``score``) for windows whose prediction or score fails."""
+    """Dead-letter rows (step ``score``) of the windows for which the clear-sky model fails."""
     m = windows.window_metrics(_readings(spark, tables_dir))
-    _, dlq = scoring.classify_with_failures(m)
+    _, dlq = scoring.classify_with_failures(m, model=clear_sky_model)
     return dlq
-
-
-def clock_skew_quarantine(spark: SparkSession, tables_dir: str, max_skew_seconds: int = 900) -> DataFrame:
-    """Readings whose event time is more than ``max_skew_seconds`` after arrival."""
-    skewed = analytics.clock_skew(_readings(spark, tables_dir), max_skew_seconds)
-    return skewed.select("event_id", "plant_id", "sensor_id", "timestamp", "received_at", "skew_seconds")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running these operators should carry.  Time zone UTC
 # makes day and window boundaries UTC; duplicate JSON keys keep the last value.
@@ -75,3 +75,10 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to shared storage and read back: computed once, and not again when an executor is lost."""
+    path = f"{new_scratch_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,7 @@ append, merge by key so a retried or repeated batch adds no rows.
 
 Writes use dynamic partition overwrite: only the day partitions a batch
 touches are rewritten, each as the old rows of that day minus the keys the
-batch brings, plus the batch.  The merged rows are checkpointed to the
+batch brings, plus the batch.  The merged rows are first written to the
 session's checkpoint folder before the overwrite, which cuts the lineage to
 the files being replaced.  Within a day, rows are range-partitioned and
 sorted by the clustering columns so Parquet min/max statistics let readers
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from ..session import written_once
 
 
 class SchemaMismatch(ValueError):
@@ -50,6 +50,12 @@ def check_schema(expected: T.StructType, actual: T.StructType) -> None:
         raise SchemaMismatch(f"table schema {_comparable(expected)} differs from batch schema {_comparable(actual)}")
 
 
+def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``rows`` whose ``keys`` occur (``left_semi``) or do not occur (``left_anti``) in ``others``; null equals null."""
+    same = [F.col(f"own.{k}").eqNullSafe(F.col(f"other.{k}")) for k in keys]
+    return rows.alias("own").join(others.select(*keys).distinct().alias("other"), same, how)
+
+
 def merge_into_day_table(spark: SparkSession, batch: DataFrame, path: str, day_of: str,
                          keys: Sequence[str], cluster: Sequence[str] = (), tiebreak: Sequence[str] = (),
                          replace: bool = False) -> None:
@@ -77,14 +83,13 @@ def merge_into_day_table(spark: SparkSession, batch: DataFrame, path: str, day_o
         days = [r.day for r in rows.select("day").distinct().collect()]
         old = stored.filter(F.col("day").isin(days)).select(*table_schema.names)
         if replace:
-            rows = old.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
+            rows = matched(old, rows, keys, "left_anti").unionByName(rows)
         else:
             # A retry on another day may bring a stored key with a new partition day.
-            rows = old.unionByName(rows.join(stored.select(*keys).distinct(), list(keys), "left_anti"))
+            rows = old.unionByName(matched(rows, stored, keys, "left_anti"))
         # The merged rows read the partitions about to be replaced: cut the
-        # lineage first (reliable checkpoint in the shared checkpoint folder).
-        checkpoint_root(spark)
-        rows = rows.checkpoint(eager=True)
+        # lineage first (a copy in the shared checkpoint folder).
+        rows = written_once(rows, "merged")
     order = ["day", *cluster, *tiebreak]
     # Range partitioning over the clustering order: each file covers a
     # contiguous key range of one or two days; AQE sizes the partitions.

@@ -1,8 +1,12 @@
 """Table writers: create on first write, refuse another schema, repeated batches add nothing."""
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from sunlit import schemas
 from sunlit.plans import jobs
 from sunlit.sources import sinks
 from sunlit.sources.tables import read_readings
@@ -60,3 +64,89 @@ def test_dead_letter_table_without_rows_reads_back(spark, tmp_path):
     payloads = spark.createDataFrame([], "message_id string, publish_time timestamp, value binary")
     payloads.write.parquet(str(tmp_path / "payloads.parquet"))
     assert jobs.dlq_sink(spark, str(tmp_path)).count() == 0
+
+
+NOON = dt.datetime(2031, 5, 6, 12, 0)
+
+
+def message(spark, path, *readings):
+    """Payload file with made-up readings (plant, minute after noon, power)."""
+    rows = []
+    for i, (plant, minute, power) in enumerate(readings):
+        body = {"event_id": f"{path.name}-{i}", "plant_id": plant, "sensor_id": "s-9", "sensor_type": "inverter",
+                "timestamp": (NOON + dt.timedelta(minutes=minute)).isoformat() + "Z", "lmd_ghi": 640.0,
+                "power_mw": power, "module_temp_c": 31.0, "ambient_temp_c": 19.0, "dc_voltage": 610.0,
+                "dc_current": 7.0, "wind_speed_ms": 2.5, "humidity_pct": 44.0}
+        rows.append((f"m{i}", NOON + dt.timedelta(minutes=minute, seconds=5), bytearray(json.dumps(body), "utf-8")))
+    spark.createDataFrame(rows, schemas.PAYLOAD).coalesce(1).write.parquet(f"{path}/payloads.parquet")
+    return jobs._payloads_with_position(spark, str(path))
+
+
+def stored(spark, path):
+    return sorted((r.plant_id, r.bucket_start.minute, r.reading_count, r.avg_power_mw)
+                  for r in spark.read.parquet(path).collect())
+
+
+def test_later_readings_join_a_stored_window_once(spark, tmp_path):
+    first = message(spark, tmp_path / "a", ("north", 1, 2.0), ("south", 2, 5.0))
+    second = message(spark, tmp_path / "b", ("north", 3, 4.0), ("north", 20, 7.0))
+    m, d = str(tmp_path / "m"), str(tmp_path / "d")
+    jobs.backfill(spark, first, m, d)
+    assert stored(spark, m) == [("north", 0, 1, 2.0), ("south", 0, 1, 5.0)]
+    for _ in range(2):
+        jobs.backfill(spark, second, m, d)
+        assert stored(spark, m) == [("north", 0, 2, 3.0), ("north", 15, 1, 7.0), ("south", 0, 1, 5.0)]
+
+
+def test_a_stop_before_the_parts_are_recorded_is_repeated(spark, tmp_path, monkeypatch):
+    first = message(spark, tmp_path / "a", ("north", 1, 2.0))
+    second = message(spark, tmp_path / "b", ("north", 3, 4.0))
+    m, d = str(tmp_path / "m"), str(tmp_path / "d")
+    jobs.backfill(spark, first, m, d)
+    write = sinks.merge_into_day_table
+
+    def stop(spark, batch, path, *args, **kwargs):
+        if path.endswith("-parts"):
+            raise RuntimeError("stopped")
+        write(spark, batch, path, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "merge_into_day_table", stop)
+        with pytest.raises(RuntimeError):
+            jobs.backfill(spark, second, m, d)
+    jobs.backfill(spark, second, m, d)
+    assert stored(spark, m) == [("north", 0, 2, 3.0)]
+
+
+def test_replay_recovers_each_dead_letter_once(spark, tmp_path):
+    good = message(spark, tmp_path / "a", ("north", 1, 2.0)).first().value.decode()
+    rows = [("d1", good, "", NOON, "parse"), ("d2", "{", "", NOON, "parse"), ("d3", good, "", NOON, "score")]
+    letters = spark.createDataFrame(rows, schemas.DEAD_LETTER)
+    paths = [str(tmp_path / n) for n in ("readings", "m", "d")]
+    assert sorted((r.dlq_event_id, r.recovered) for r in jobs.replay(spark, letters, *paths).collect()) == [("d1", True), ("d2", False)]
+    assert [r.dlq_event_id for r in jobs.replay(spark, letters, *paths).collect()] == ["d2"]
+    assert stored(spark, paths[1]) == [("north", 0, 1, 2.0)]
+    assert spark.read.parquet(paths[0]).count() == 1
+
+
+def test_stream_batch_run_again_adds_no_rows(spark, tmp_path):
+    from sunlit.streaming.jobs import PayloadJob
+
+    first = message(spark, tmp_path / "a", ("north", 1, 2.0))
+    second = message(spark, tmp_path / "b", ("north", 3, 4.0), ("north", 4, None))
+    job = PayloadJob(str(tmp_path / "out"))
+    for batch, number in ((first, 0), (second, 1), (second, 1)):
+        job.process(batch, number)
+    assert stored(spark, job.metrics_path) == [("north", 0, 2, 3.0)]
+    assert spark.read.parquet(job.dlq_path).count() == 1
+
+
+def test_windows_whose_model_or_rule_divides_by_zero_are_dead_letters(spark):
+    rows = [("a", NOON, 1, 3.0, 500.0, 0.0), ("b", NOON, 1, 3.0, 500.0, 30.0)]
+    metrics = spark.createDataFrame(rows, "plant_id string, bucket_start timestamp, reading_count long, "
+                                          "avg_power_mw double, avg_ghi double, avg_module_temp_c double")
+    good, bad = scoring.classify_with_failures(metrics, model=lambda df: F.col("avg_ghi") / F.col("avg_module_temp_c"))
+    assert [r.plant_id for r in good.collect()] == ["b"]
+    assert [json.loads(r.original_payload)["plant_id"] for r in bad.collect()] == ["a"]
+    good, bad = scoring.classify_with_failures(metrics, rules=[scoring.thermal_rule(0.0)])
+    assert [r.plant_id for r in good.collect()] == ["a"] and bad.count() == 1
