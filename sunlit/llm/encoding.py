@@ -5,27 +5,50 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from .rolling import ranges
 
-#: Words whose ids a worker keeps; beyond it starts anew.
-CACHED_WORDS = 1_000_000
-#: Marks that are a token of their own after a word.
-_ENDS = (".", ",", ";", ":", "!", "?")
+#: Words, and their ids, that a worker keeps; beyond either it starts anew.
+CACHED_WORDS = 1_500_000
+CACHED_IDS = 32_000_000
+#: What follows a letter and is neither letter, digit nor white space is a piece of its own.
+_MARKS = string.punctuation
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: White space and controls that regular expression engines class differently.
 _UNUSUAL = re.compile(r"[^\S \t\n]|[\x00-\x08\x0e-\x1f\x7f-\x9f]")
+#: Stands for a word whose text is encoded as a whole.
+_ODD = -1
+
+
+def _ends_in_letter(text: str) -> bool:
+    """Also once a model has lower-cased and composed it."""
+    return unicodedata.normalize("NFC", text[-1:].lower()).isalpha()
+
+
+def _pieces(word: str) -> list[str]:
+    """Parts of a word that are encoded each for itself, whatever stands beside them."""
+    out = []
+    for unit in _UNITS.findall(word):
+        core = unit.rstrip(_MARKS)
+        out += [core, unit[len(core) :]] if core != unit and _ends_in_letter(core) else [unit]
+    return out
 
 
 class WordEncoder:
     """A ``tokenizers`` BPE model whose tokens never span the start of a word.
 
     Byte-level models attach one space to the word after it; models with word ends drop
-    white space. In both, the ids of a text are those of its words in turn.
+    white space. In both, the ids of a text are those of its words in turn. ``words`` has the
+    numbers of words after a space, ``other`` those of words and pieces without one.
     """
 
     def __init__(self, definition: str):
@@ -40,13 +63,13 @@ class WordEncoder:
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, number in vocabulary.items():
             self.edge[number] = token.endswith(self.suffix) if self.suffix else token.startswith("Ġ")
-        self.ends = {mark: ids[0] for mark, ids in zip(_ENDS, self._encode(list(_ENDS)))}
         self._forget()
 
     def _forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.other: dict[str, int] = {}
+        self.other: dict[str, int] = self.words if self.suffix else {}
         self.pool, self.start, self.size, self.used, self.count = np.empty(1 << 16, np.uint32), np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64), 0, 0
+        self.nothing = self._add(np.empty(0, np.int64), np.zeros(1, np.int64))
 
     def _add(self, ids: np.ndarray, sizes: np.ndarray) -> int:
         """Keep the ids of further words; returns the first one's number."""
@@ -61,83 +84,86 @@ class WordEncoder:
         self.used += len(ids)
         return first
 
+    def _ids(self, numbers: np.ndarray) -> np.ndarray:
+        return self.pool[ranges(self.start[numbers], self.size[numbers])]
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; plain ones many at a time, told apart by the tokens at their edges."""
-        ended = [w for w in words if w[-1:] in _ENDS and w[:-1].isalpha()]
-        plain = list({w for w in words if w.isalpha()} | {c for w in ended if (c := w[:-1]) not in self.words})
-        for i in range(0, len(plain), 4096):
-            some = plain[i : i + 4096]
-            groups = [some[j : j + 64] for j in range(0, len(some), 64)]
-            ids = np.array([x for e in self._encode([" " + " ".join(g) for g in groups]) for x in e], np.int64)
+    def _encode_pieces(self, pieces: Iterable[str], where: dict[str, int]) -> None:
+        """Encode the new ones; many at a time where the tokens at their edges tell them apart."""
+        new = [p for p in dict.fromkeys(pieces) if p not in where]
+        spaced = where is self.words and not self.suffix
+        joint = [p for p in new if spaced or p.isalpha()] if where is self.words else []
+        for i in range(0, len(joint), 4096):
+            some = joint[i : i + 4096]
+            ids = np.fromiter(chain.from_iterable(self._encode([" " + " ".join(some[j : j + 64]) for j in range(0, len(some), 64)])), np.int64)
             edges = np.flatnonzero(self.edge[ids])
-            if len(edges) != len(some):
-                words = words + some
-                continue
-            bounds = np.r_[0, edges + 1] if self.suffix else np.r_[edges, len(ids)]
-            first = self._add(ids, np.diff(bounds))
-            self.words.update(zip(some, range(first, first + len(some))))
-        if ended := [w for w in ended if w[:-1] in self.words]:
-            core = np.array([self.words[w[:-1]] for w in ended])
-            sizes = self.size[core]
-            ids = np.empty(int(sizes.sum()) + len(core), np.int64)
-            last = np.cumsum(sizes + 1) - 1
-            ids[ranges(last - sizes, sizes)] = self.pool[ranges(self.start[core], sizes)]
-            ids[last] = [self.ends[w[-1]] for w in ended]
-            first = self._add(ids, sizes + 1)
-            self.words.update(zip(ended, range(first, first + len(ended))))
-        rest = [w for w in dict.fromkeys(words) if w not in self.words]
-        if not self.suffix:
-            odd = [w for w in rest if not w or w[0].isspace() or w[-1].isspace() or _UNUSUAL.search(w)]
-            self.words.update(dict.fromkeys(odd, -1))
-            rest = [w for w in rest if w not in self.words]
-        self._keep(self.words, rest, ["" if self.suffix else " "] * len(rest))
-
-    def _keep(self, where: dict[str, int], words: list[str], before: list[str]) -> None:
-        encoded = self._encode([b + w for b, w in zip(before, words)])
-        first = self._add(np.array([x for e in encoded for x in e], np.int64), np.array([len(e) for e in encoded], np.int64))
-        where.update(zip(words, range(first, first + len(words))))
-
-    def _exact(self, text: str) -> list[int]:
-        """Numbers of the text's parts where white space runs or unusual characters occur."""
-        units = [text] if _UNUSUAL.search(text) else _UNITS.findall(text)
-        if new := [u for u in dict.fromkeys(units) if u not in self.other]:
-            self._keep(self.other, new, [""] * len(new))
-        return [self.other[u] for u in units]
-
-    def _spaced(self, texts: list[str | None], split: list[list[str]], numbers: list[int]) -> tuple[list[int], list[int]]:
-        """Correct the first word of each text, which has no space before it, and unusual texts."""
-        out, counts, at = [], [], 0
-        for text, words in zip(texts, split):
-            own = numbers[at : at + len(words)]
-            at += len(words)
-            if own:
-                own = self._exact(text) if -1 in own else self._exact(words[0]) + own[1:]
-            out += own
-            counts.append(len(own))
-        return out, counts
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+            if len(edges) == len(some):
+                first = self._add(ids, np.diff(np.r_[0, edges + 1] if self.suffix else np.r_[edges, len(ids)]))
+                where.update(zip(some, range(first, first + len(some))))
+        if single := [p for p in new if p not in where]:
+            encoded = self._encode([" " + p for p in single] if spaced else single)
+            first = self._add(np.fromiter(chain.from_iterable(encoded), np.int64), np.array([len(e) for e in encoded], np.int64))
+            where.update(zip(single, range(first, first + len(single))))
+
+    def _learn(self, words: list[str], where: dict[str, int]) -> None:
+        """Encode new words, those of several pieces from the ids of these."""
+        heads, tails, several = [], [], []
+        spaced = where is self.words and not self.suffix
+        for word in words:
+            if word.isalpha():
+                heads.append(word)
+            elif spaced and (not word or word[0].isspace() or word[-1].isspace() or _UNUSUAL.search(word)):
+                where[word] = _ODD
+            elif len(pieces := _pieces(word) if not _UNUSUAL.search(word) else [word]) < 2:
+                heads.append(word)
+            else:
+                heads.append(pieces[0])
+                tails += pieces[1:]
+                several.append((word, pieces))
+        self._encode_pieces(heads, where)
+        self._encode_pieces(tails, self.other)
+        if several:
+            numbers = np.array([n for _, p in several for n in (where[p[0]], *map(self.other.__getitem__, p[1:]))])
+            counts = np.array([len(p) for _, p in several])
+            sizes = np.add.reduceat(self.size[numbers], np.cumsum(counts) - counts)
+            first = self._add(self._ids(numbers), sizes)
+            where.update(zip((w for w, _ in several), range(first, first + len(several))))
+
+    def _numbers(self, words: pa.Array, where: dict[str, int]) -> np.ndarray:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in where]:
+            self._learn(new, where)
+        return np.fromiter(map(where.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+
+    def _whole(self, text: str) -> int:
+        """Number of a text with runs of white space or unusual characters."""
+        if _UNUSUAL.search(text):
+            ids = np.array(self._encode([text])[0], np.int64)
+        else:
+            units = _UNITS.findall(text)
+            self._encode_pieces(units, self.other)
+            ids = self._ids(np.array([self.other[u] for u in units], np.int64))
+        return self._add(ids, np.array([len(ids)]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and how many each text has. Null is empty."""
-        if len(self.words) + len(self.other) > CACHED_WORDS:
+        if len(self.words) + len(self.other) > CACHED_WORDS or self.used > CACHED_IDS:
             self._forget()
-        if self.suffix:
-            texts = [t and t.replace("\n", " ") for t in texts]
-        split = [t.split(" ") if t else [] for t in texts]
-        words = list(chain.from_iterable(split))
-        numbers = list(map(self.words.get, words))
-        if None in numbers:
-            self._learn(list({w for w, n in zip(words, numbers) if n is None}))
-            numbers = [self.words[w] if n is None else n for w, n in zip(words, numbers)]
-        counts = [len(own) for own in split]
-        if not self.suffix:
-            numbers, counts = self._spaced(texts, split, numbers)
-        at = np.array(numbers, np.int64)
-        sizes = self.size[at]
-        sums = np.r_[0, np.cumsum(sizes)]
-        return self.pool[ranges(self.start[at], sizes)], np.diff(sums[np.r_[0, np.cumsum(counts, dtype=np.int64)]])
+        texts = texts.fill_null("")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " ") if self.suffix else texts, " ")
+        bounds, words = split.offsets.to_numpy().astype(np.int64), split.values
+        at = self._numbers(words, self.words)
+        if not self.suffix and len(texts):
+            # The first word of a text has no space before it.
+            at[bounds[:-1]] = np.where(at[bounds[:-1]] == _ODD, _ODD, self._numbers(words.take(pa.array(bounds[:-1])), self.other))
+            for row in np.unique(np.searchsorted(bounds, np.flatnonzero(at == _ODD), side="right") - 1):
+                at[bounds[row] : bounds[row + 1]] = self.nothing
+                at[bounds[row]] = self._whole(texts[row].as_py())
+        sums = np.r_[0, np.cumsum(self.size[at])]
+        return self._ids(at), np.diff(sums[bounds])
 
 
 @lru_cache(maxsize=2)
@@ -146,7 +172,7 @@ def encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def documents_with_end(definition: str, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def documents_with_end(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, as unsigned 32-bit; where each text's begin, and the end."""
     ids, counts = encoder(definition).encode(texts)
     stops = np.cumsum(counts + 1)

@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, limit: int
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-                tokens, bounds = documents_with_end(shared.value, batch["text"].to_pylist(), end_id)
+                tokens, bounds = documents_with_end(shared.value, batch["text"], end_id)
                 counts = np.diff(bounds)
                 pieces = -(-counts // limit)
                 doc = np.repeat(np.arange(len(counts)), pieces)

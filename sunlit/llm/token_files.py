@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                tokens, bounds = documents_with_end(shared.value, part["text"].to_pylist(), end_id)
+                tokens, bounds = documents_with_end(shared.value, part["text"], end_id)
                 ids = part["id"]
                 held.append((ids.fill_null(0).to_numpy(zero_copy_only=False), ids.is_valid().to_numpy(zero_copy_only=False), np.diff(bounds), tokens.astype(np.uint32)))
                 size += len(tokens)

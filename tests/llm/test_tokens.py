@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from sunlit.llm.packing import pack_documents, plan_packs
 from sunlit.llm.token_files import TokenFile, read_token_files, write_token_files
 from sunlit.llm.wavelet import WaveletMatrix
 
-ODD = ["  a  b \n c\n\nd ", "it's  <|endoftext|> ok\n", " lead", "trail ", "tab\tx \t y", "İx 'S 12 3a4", "\n", "foo.bar,, .x 日本語 text", "a\x1cb c", None, "", "a. b, C!? d;\ne:"]
+ODD = ["  a  b \n c\n\nd ", "it's  <|endoftext|> ok\n", " lead", "trail ", "tab\tx \t y", "İx 'S 12 3a4", "\n", "foo.bar,, .x 日本語 text", "a\x1cb c", None, "", "a. b, C!? d;\ne:", "İ###\nB$$", "\n. x", "a!!\n\nb&&,"]
 
 
 def ids_of(definition, texts):
@@ -29,7 +30,7 @@ def checksum(ids):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_give_the_tokenizers_ids(definitions, texts, name):
     some = dict(enumerate([*ODD, *texts.values()]))
-    want, (got, counts) = ids_of(definitions[name], some), WordEncoder(definitions[name]).encode(list(some.values()))
+    want, (got, counts) = ids_of(definitions[name], some), WordEncoder(definitions[name]).encode(pa.array(list(some.values()), pa.string()))
     assert counts.tolist() == [len(w) - 1 for w in want.values()]
     assert got.tolist() == [i for w in want.values() for i in w[:-1]]
 
