@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +18,19 @@ UNKNOWN = "und"
 TRAIN_TEXTS = 20_000
 TRAIN_WORDS = 50_000
 LONGEST_GRAM = 4
-_CACHED = 200_000
+#: Numbers a worker keeps for the text pieces it has met; beyond it starts anew.
+_CACHED = 8_000_000
+#: Texts that are scored at once.
+_TEXTS = 500
+
+
+def _sums(table: np.ndarray, columns: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """For each row of ``table``, its values at ``columns`` summed by group."""
+    return np.array([np.bincount(group, row[columns], groups) for row in table]).reshape(len(table), groups)
 
 
 class LanguageModel:
-    """Log frequencies of words and character n-grams, by language."""
+    """Log frequencies of words and character n-grams: a row of ``logs`` for each language."""
 
     def __init__(self, counts: dict[str, dict[str, int]]):
         self.languages = sorted(counts)
@@ -32,43 +41,71 @@ class LanguageModel:
                 for size in range(1, LONGEST_GRAM + 1):
                     for gram in self.grams(word, size):
                         tables[size][gram][column] += count
-        self.tables = [self._logs(t) for t in tables]
-        self.known: dict[str, np.ndarray] = {}
-
-    def _logs(self, table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not table:
-            return {}
-        matrix = np.array(list(table.values())) + 0.5
-        return dict(zip(table, np.log(matrix / matrix.sum(axis=0))))
+        # Column 0 is for words of which nothing is known.
+        blocks, at, self.places = [np.zeros((1, len(self.languages)))], 1, []
+        for table in tables:
+            self.places.append(dict(zip(table, range(at, at + len(table)))))
+            if table:
+                matrix = np.array(list(table.values())) + 0.5
+                blocks.append(np.log(matrix / matrix.sum(axis=0)))
+                at += len(table)
+        self.logs = np.ascontiguousarray(np.concatenate(blocks).T)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.pieces = np.empty((len(self.languages), 0))
+        self.letters = np.empty(0, bool)
 
     @staticmethod
     def grams(word: str, size: int) -> list[str]:
         padded = f" {word} " if size > 1 else word
         return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
-    def word(self, word: str) -> np.ndarray:
-        """A word's log frequencies; for an unseen one the mean of its longest known n-grams."""
-        if (found := self.tables[0].get(word)) is not None:
-            return found
+    def word(self, word: str) -> list[int]:
+        """Columns whose mean scores a word: its own, or for an unseen one its longest known n-grams."""
+        if (found := self.places[0].get(word)) is not None:
+            return [found]
         for size in range(LONGEST_GRAM, 0, -1):
-            if known := [self.tables[size][g] for g in self.grams(word, size) if g in self.tables[size]]:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the likelihood."""
-        counts = Counter(_LETTERS.findall((text or "").lower()))
-        if not self.languages or not any(any(map(str.isalpha, w)) for w in counts):
-            return UNKNOWN, 0.0
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        for w in counts:
-            if w not in self.known:
-                self.known[w] = self.word(w)
-        logs = np.array(list(counts.values())) @ np.array([self.known[w] for w in counts])
-        share = np.exp(logs - logs.max())
-        best = int(np.argmax(share))
-        return self.languages[best], float(share[best] / share.sum())
+            places = self.places[size]
+            if known := [places[g] for g in self.grams(word, size) if g in places]:
+                return known
+        return [0]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Score new pieces of text, each the sum of its words."""
+        columns, sizes, owner, letters = [], [], [], np.zeros(len(pieces), bool)
+        for number, piece in enumerate(pieces):
+            for word in _LETTERS.findall(piece.lower()):
+                found = self.word(word)
+                columns += found
+                sizes.append(len(found))
+                owner.append(number)
+                letters[number] |= word.isalpha() or any(map(str.isalpha, word))
+        size = np.array(sizes, np.int64)
+        words = _sums(self.logs, np.array(columns, np.int64), np.repeat(np.arange(len(size)), size), len(size)) / size
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.pieces = np.concatenate([self.pieces, _sums(words, np.arange(len(size)), np.array(owner, np.int64), len(pieces))], axis=1)
+        self.letters = np.concatenate([self.letters, letters])
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its share of the likelihood."""
+        if not self.languages or not len(texts):
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        if self.pieces.size > _CACHED:
+            self._forget()
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        coded = split.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [p for p in distinct if p not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
+        logs = _sums(self.pieces, at, text, len(texts))
+        share = np.exp(logs - logs.max(axis=0))
+        some = np.bincount(text, self.letters[at], len(texts)) > 0
+        best = share.argmax(axis=0)
+        return [self.languages[i] if known else UNKNOWN for i, known in zip(best, some)], np.where(some, share.max(axis=0) / share.sum(axis=0), 0.0)
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -103,9 +140,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["row", "lang_pred", "score"])
+        for whole in batches:
+            for batch in (whole.slice(i, _TEXTS) for i in range(0, whole.num_rows, _TEXTS)):
+                found, score = shared.value.predict(batch["text"])
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
     return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
