@@ -40,7 +40,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words left after passages of 13 words held by earlier documents go."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return remove_repeated_words(docs).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", r"[ \x09-\x0D]+", " "))
+    return remove_repeated_words(docs).select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Words are runs of bytes other than space and 0x09-0x0D. A window is ``window``
     consecutive words of one document; windows are judged on the input. Returns ``row``
     (the other columns, whatever their names), ``n_words``, ``n_removed`` and ``kept`` (the
-    other words, joined by one space). Null or empty texts have no words and keep ''. Rows
-    with equal ids don't remove each other's words; a null id counts as the largest.
+    text without the removed runs of words; all else stays as it is). Null or empty texts
+    have no words and keep ''. Rows with equal ids don't remove each other's words; a null
+    id counts as the largest.
     """
 
     def smallest(group: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -56,18 +57,20 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def cut(scan: Scan, place: np.ndarray, value: np.ndarray, own: np.ndarray) -> dict:
         gone = place[value < own]
         removed = covered(gone, gone + window, scan.size)
-        keep = np.zeros(len(scan.data) + 1, bool)
-        begin, size = scan.start[~removed], (scan.stop - scan.start)[~removed] + 1
-        keep[ranges(begin, size)] = True
-        text = np.append(scan.data, 32).astype(np.uint8)
-        text[scan.stop] = 32
+        opens = np.zeros(scan.size + 1, bool)
+        opens[scan.first] = True
+        word = np.flatnonzero(removed)
+        after = np.minimum(word + 1, max(0, scan.size - 1))
+        goes_on = (after > word) & removed[after] & ~opens[after]
+        keep = np.ones(len(scan.data), bool)
+        keep[ranges(scan.start[word], np.where(goes_on, scan.start[after], scan.stop[word]) - scan.start[word])] = False
         sums = np.r_[0, np.cumsum(keep, dtype=np.int64)]
-        out, bounds = text[keep].tobytes(), sums[np.r_[scan.doc_start, len(scan.data)]]
         counts = np.r_[0, np.cumsum(removed, dtype=np.int64)]
+        out = scan.data[keep].tobytes()
         return {
             "n_words": pa.array(np.diff(scan.first)),
             "n_removed": pa.array(np.diff(counts[scan.first])),
-            "kept": pa.array([out[a : max(a, b - 1)] for a, b in zip(bounds, bounds[1:])], pa.binary()).cast(pa.string()),
+            "kept": pa.array([out[a:b] for a, b in zip(sums[scan.doc_start], sums[scan.doc_stop])], pa.binary()).cast(pa.string()),
         }
 
     spec = Windows(window, max(1, window * 8 // 13), words=True)

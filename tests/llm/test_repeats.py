@@ -1,5 +1,6 @@
 """Repeat removal against a direct count of all windows."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,15 @@ def test_words_of_earlier_documents_go(docs, texts):
     for i, own in words.items():
         gone = {k for j in range(len(own) - 12) if first[tuple(own[j : j + 13])] < i for k in range(j, j + 13)}
         kept = b" ".join(w for k, w in enumerate(own) if k not in gone).decode()
-        assert got[i] == (len(own), len(gone), kept), i
+        assert (*got[i][:2], " ".join(re.split("[ \t-\r]+", got[i][2])).strip(" ")) == (len(own), len(gone), kept), i
+        assert gone or got[i][2] == (texts[i] or ""), i
+
+
+def test_text_around_removed_words_keeps_its_layout(spark):
+    shared = "\n".join(f"w{i}" for i in range(13))
+    rows = [(1, f"def f():\n\treturn  1\n{shared}"), (2, f"{shared}\n\n  a\tb \n"), (3, shared), (4, f" x\n{shared}\r\n\ty")]
+    got = {r.row.doc_id: r.kept for r in remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert got == {1: rows[0][1], 2: "\n\n  a\tb \n", 3: "", 4: " x\n\r\n\ty"}
 
 
 def test_bytes_that_start_elsewhere_go(docs, texts):
