@@ -3,7 +3,8 @@
 Whole sequences are cut from long documents first. The lengths of what remains form a
 histogram of at most ``limit`` bins, so the packing is planned on the driver at any corpus
 size: from the longest length down, each goes to the pack with most room left
-(shortest pack first), as many equal packs at a time as there are documents or packs. The
+(shortest pack first), as many equal packs at a time as there are documents or packs. When
+none has room, as few packs are opened as can hold the rest of that length. The
 resulting patterns are joined back to the documents by their rank within a length.
 """
 
@@ -41,8 +42,9 @@ def plan_packs(histogram: dict[int, int], limit: int) -> list[tuple[int, int, in
                 room, first, packs = heapq.heappop(rooms)
                 room = -room
             else:
-                room, first, packs = limit, sequences, left
-                sequences += left
+                packs = -(-left // (limit // length))
+                room, first = limit, sequences
+                sequences += packs
             used = min(left, packs)
             runs.append((length, rank, first, limit - room))
             if used < packs:

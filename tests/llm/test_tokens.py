@@ -77,3 +77,18 @@ def test_plan_has_room_for_all_and_little_padding():
     runs = plan_packs(histogram, 2048)
     sequences = 1 + max(first + histogram[n] - 1 if n == 2048 else first for n, _, first, _ in runs)
     assert sum(n * c for n, c in histogram.items()) > 0.95 * 2048 * sequences
+
+
+@pytest.mark.parametrize("histogram, packs", [({600: 1000}, 334), ({2048: 3, 1024: 5}, 6), ({1500: 2, 500: 7}, 4), ({1: 5000}, 3)])
+def test_pieces_of_equal_length_share_sequences(histogram, packs):
+    used, taken = defaultdict(list), 0
+    for n, many in histogram.items():
+        runs = sorted(r[1:] for r in plan_packs(histogram, 2048) if r[0] == n)
+        for (rank, first, offset), stop in zip(runs, [*(r[0] for r in runs[1:]), many]):
+            for i in range(stop - rank):
+                used[first + i].append((offset, n))
+                taken += 1
+    assert taken == sum(histogram.values()) and len(used) == 1 + max(used) == packs
+    for pieces in used.values():
+        ends = [0, *(offset + n for offset, n in sorted(pieces))]
+        assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 2048
