@@ -25,8 +25,14 @@ def _with_text(columns: list[str], text: Column) -> list[Column]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents in which no language can be told: those without a letter.
+
+    Without any label to learn from, all texts with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

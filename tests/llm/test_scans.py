@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import known_language
 from sunlit.llm import simhash
 from sunlit.llm.components import min_labels
 from sunlit.llm.decontaminate import remove_test_items
@@ -95,6 +96,12 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred == "und" for r in identify_languages(odd, model).collect()] == [True, True, True, False]
 
 
+def test_texts_stay_without_any_language_label(spark):
+    rows = [(1, "some text", None), (2, "漢字", None), (3, "12 ½ --", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_licence_lines_are_named(spark, no_docs):
     long_text = sentence(random.Random(3), 3000)
     rows = {
