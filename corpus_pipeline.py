@@ -55,7 +55,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048."""
+    """The documents' tokens as training sequences of up to 2048 ids."""
     return pack_documents(docs, tokenizer("byte_bpe_50k.json"))
 
 

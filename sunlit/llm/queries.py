@@ -11,7 +11,7 @@ from .byte_repeats import remove_repeated_bytes
 from .decontaminate import remove_test_items
 from .language import crc_part, fit_languages, identify_languages
 from .licenses import scan_licenses
-from .packing import pack_documents
+from .packing import pack_documents, piece_checksums
 from .simhash import near_duplicates
 from .storage import shared_folder
 from .token_files import read_token_files, write_token_files
@@ -71,8 +71,8 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens placed in sequences of 2048."""
-    return pack_documents(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    """Every document's tokens in sequences of 2048: per piece, its place and the crc32 of its ids."""
+    return piece_checksums(pack_documents(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json")))
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ import uuid
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+#: A writer holds a whole row group in memory, also where rows are long.
+_SMALL_BUFFERS = {"parquet.block.size": 16 << 20, "parquet.page.size": 128 << 10}
+
 
 def shared_folder(spark: SparkSession, kind: str) -> str:
     """A new path below ``spark.checkpoint.dir``; in local mode without it, below TMPDIR."""
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession, kind: str) -> str:
 def saved(df: DataFrame, kind: str) -> DataFrame:
     """The rows written to shared storage and read back, so that lost executors cost no rework."""
     path = shared_folder(df.sparkSession, kind)
-    df.write.parquet(path)
+    df.write.options(**_SMALL_BUFFERS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sunlit.llm.encoding import WordEncoder
-from sunlit.llm.packing import pack_documents, plan_packs
+from sunlit.llm.packing import pack_documents, piece_checksums, plan_packs
 from sunlit.llm.token_files import TokenFile, read_token_files, write_token_files
 from sunlit.llm.wavelet import WaveletMatrix
 
@@ -59,7 +59,10 @@ def test_files_hold_every_id_in_order(spark, docs, no_docs, texts, definitions,
 def test_packing_places_every_id_once(docs, no_docs, texts, definitions):
     definition = definitions["byte_bpe_50k.json"]
     want, by_doc, by_sequence = ids_of(definition, texts), defaultdict(list), defaultdict(list)
-    for r in pack_documents(docs, definition).collect():
+    sequences = pack_documents(docs, definition)
+    for r in sequences.collect():
+        assert r.ids == [i for p in r.pieces for i in want[p.doc_id][p.start : p.start + p.length]] and len(r.ids) <= 2048
+    for r in piece_checksums(sequences).collect():
         assert r.ids_crc32 == checksum(want[r.doc_id][r.start : r.start + r.length]) and r.doc_tokens == len(want[r.doc_id])
         by_doc[r.doc_id].append((r.start, r.length))
         by_sequence[r.sequence_id].append((r.offset, r.length))
