@@ -11,7 +11,10 @@ equal anchors, so:
 3. each batch applies the answers to its whole documents.
 
 A passage that any number of documents share is sent once by each batch, so no task gets
-a row for every copy. No candidate is capped or dropped.
+a row for every copy. Where very many different passages hold one anchor, as at the end of
+a header that many documents share, their windows are compared by hash instead: each batch
+sends the distinct ones, dealt by that hash, so no task gets all of them. No candidate is
+capped or dropped.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ from .rolling import PrefixHashes, mix, ranges, runs, window_anchors, word_bound
 BATCHES_PER_PARTITION = 4
 #: Bytes of passages that are compared at once; a bucket is worked off in such parts.
 PART_BYTES = 4 << 20
+#: An anchor with more different passages is compared window by window.
+MANY_PASSAGES = 4096
 _KEYS = "bucket int, batch int, keys binary, counts binary"
 _SENT = "bucket int, batch int, hashes binary, anchors binary, sizes binary, offsets binary, windows binary, notes binary, data binary"
-_FOUND = "batch int, hashes binary, windows binary, marks binary"
+_FOUND = "batch int, hashes binary, windows binary, marks binary, anchors binary"
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -86,6 +91,12 @@ class Scan:
         size = (self.unit_stop - self.window).astype(np.uint64)
         return mix(self.hashes.slices(self.window, self.unit_stop) + size * np.uint64(0xC2B2AE3D27D4EB4F))
 
+    def each_window(self, which: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, hash and passage of every window of the chosen passages."""
+        passage = np.flatnonzero(which)
+        place = ranges(self.window[passage], self.windows[passage])
+        return place, mix(self.hashes.slices(place, place + length)), np.repeat(passage, self.windows[passage])
+
     def bytes_of(self, unit: np.ndarray) -> np.ndarray:
         return unit if self.start is None else self.start[unit]
 
@@ -134,14 +145,15 @@ def shared_passages(
     """The documents' columns as struct ``row``, with the columns that ``finish`` adds.
 
     ``note(group, ids)`` gives for each distinct passage of a batch what its copies there
-    come to (group: the passage of each copy, ids: its document's id). ``compare`` gets the
+    come to (group: the passage of each copy, ids: its document's id); for windows compared by
+    hash it also joins the batches' notes to their values. ``compare`` gets the
     passages of one bucket as arrays and gives an int64 for each of their windows.
     ``finish`` gets the scan of a batch, the places of the windows in question and those
     values. ``result`` is the schema of what it returns.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     batches, buckets = BATCHES_PER_PARTITION * partitions, partitions
-    distinct_docs = spec.words
+    distinct_docs, many_passages = spec.words, max(MANY_PASSAGES, 2 * batches)
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(batches)).cast("int").alias("batch"),
         F.col(id_col).cast("long").alias("id"),
@@ -152,35 +164,44 @@ def shared_passages(
     def send_keys(batch: pa.Table) -> pa.Table:
         scan = Scan(batch["text"], spec)
         keys = _short(scan.key, buckets)
+        different, times = np.unique(keys[np.unique(scan.passage_hashes(), return_index=True)[1]], return_counts=True)
         if distinct_docs:
             order = np.lexsort((scan.doc, keys))
             keys, doc = keys[order], scan.doc[order]
             keys = keys[np.r_[True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])]] if len(keys) else keys
         keys, counts = np.unique(keys, return_counts=True)
         own, number = keys >> np.uint64(32), batch["batch"][0].as_py()
-        many = np.minimum(counts, 2).astype(np.uint8)
+        many = np.minimum(counts, 2).astype("<u2")
+        many[np.searchsorted(keys, different)] |= np.minimum(times, 0x3FFF).astype("<u2") << 2
         return _table(_KEYS, [(int(own[a]), number, keys[a:b].astype("<u4").tobytes(), many[a:b].tobytes()) for a, b in zip(*runs(own))])
 
     def repeated_keys(bucket: pa.Table) -> pa.Table:
         sizes = [len(k) // 4 for k in bucket["keys"].to_pylist()]
-        keys, counts = _joined(bucket["keys"], "<u4"), _joined(bucket["counts"], np.uint8)
+        keys, counts = _joined(bucket["keys"], "<u4"), _joined(bucket["counts"], "<u2")
         _, place = np.unique(keys, return_inverse=True)
-        again = np.bincount(place, weights=counts) > 1
+        again = np.bincount(place, weights=counts & 3) > 1
+        wide = np.bincount(place, weights=counts >> 2) > many_passages
         cuts, number = np.cumsum([0, *sizes]), bucket["bucket"][0].as_py()
         rows = []
         for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:]):
-            if len(kept := keys[a:b][again[place[a:b]]]):
-                rows.append((number, batch, kept.tobytes(), b""))
+            own = place[a:b][again[place[a:b]]]
+            if len(own):
+                rows.append((number, batch, keys[a:b][again[place[a:b]]].tobytes(), wide[own].tobytes()))
         return _table(_KEYS, rows)
 
     def send_passages(batch: pa.Table, repeated: pa.Table) -> pa.Table:
         if not batch.num_rows or not repeated.num_rows:
             return _table(_SENT, [])
         scan = Scan(batch["text"], spec)
-        known = np.sort(np.concatenate([np.frombuffer(k, "<u4").astype(np.uint64) | np.uint64(b << 32) for b, k in zip(repeated["bucket"].to_pylist(), repeated["keys"].to_pylist())]))
-        scan.keep(member(_short(scan.key, buckets), known)[0])
-        hashes, first, group = np.unique(scan.passage_hashes(), return_index=True, return_inverse=True)
+        known = np.concatenate([np.frombuffer(k, "<u4").astype(np.uint64) | np.uint64(b << 32) for b, k in zip(repeated["bucket"].to_pylist(), repeated["keys"].to_pylist())])
+        order = np.argsort(known)
+        hit, at = member(_short(scan.key, buckets), known[order])
+        scan.keep(hit)
+        wide = _joined(repeated["counts"], bool)[order[at[hit]]]
         ids = batch["id"].combine_chunks().fill_null(NO_ID).to_numpy()
+        rows = window_rows(scan, wide, ids, batch["batch"][0].as_py()) if wide.any() else []
+        scan.keep(~wide)
+        hashes, first, group = np.unique(scan.passage_hashes(), return_index=True, return_inverse=True)
         notes = note(group, ids[scan.doc])
         scan.keep(first)
         order = np.argsort(_bucket(scan.key, buckets), kind="stable")
@@ -189,15 +210,38 @@ def shared_passages(
         size, offset = scan.byte_stops() - begin, scan.bytes_of(scan.at) - begin
         own, number = _bucket(scan.key, buckets), batch["batch"][0].as_py()
         columns = [hashes[order].astype("<u8"), scan.key.astype("<u8"), size.astype("<i8"), offset.astype("<i4"), scan.windows.astype("<i4"), notes[order].astype("<i8")]
-        return _table(_SENT, [(int(own[a]), number, *(c[a:b].tobytes() for c in columns), scan.data[ranges(begin[a:b], size[a:b])].tobytes()) for a, b in zip(*runs(own))])
+        rows += [(int(own[a]), number, *(c[a:b].tobytes() for c in columns), scan.data[ranges(begin[a:b], size[a:b])].tobytes()) for a, b in zip(*runs(own))]
+        return _table(_SENT, rows)
+
+    def window_rows(scan: Scan, wide: np.ndarray, ids: np.ndarray, number: int) -> list[tuple]:
+        """The distinct windows of these passages: hash, anchor, note, and in ``windows`` if one or more."""
+        _, hashes, passage = scan.each_window(wide, spec.length)
+        hashes, first, group, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        notes, own = note(group, ids[scan.doc[passage]]).astype("<i8"), _bucket(hashes, buckets)
+        anchors, times = scan.key[passage[first]].astype("<u8"), np.minimum(times, 2).astype("<i4")
+        return [(int(own[a]), number, hashes[a:b].tobytes(), anchors[a:b].tobytes(), b"", b"", times[a:b].tobytes(), notes[a:b].tobytes(), b"") for a, b in zip(*runs(own))]
+
+    def repeated_windows(sent: pa.Table) -> list[tuple]:
+        """The windows that stand in more than one place, for each batch that has them."""
+        hashes, anchors, times, notes = (_joined(sent[c], t) for c, t in (("hashes", "<u8"), ("anchors", "<u8"), ("windows", "<i4"), ("notes", "<i8")))
+        _, place = np.unique(hashes, return_inverse=True)
+        again, value = (np.bincount(place, weights=times) > 1)[place], note(place, notes)[place].astype("<i8")
+        cuts, rows = np.cumsum([0, *(len(h) // 8 for h in sent["hashes"].to_pylist())]), []
+        for batch, a, b in zip(sent["batch"].to_pylist(), cuts, cuts[1:]):
+            if len(own := a + np.flatnonzero(again[a:b])):
+                rows.append((batch, hashes[own].tobytes(), b"", value[own].tobytes(), anchors[own].tobytes()))
+        return rows
 
     def compare_passages(bucket: pa.Table) -> pa.Table:
+        by_hash = np.array([not s for s in bucket["sizes"].to_pylist()], bool)
+        rows = repeated_windows(bucket.filter(pa.array(by_hash))) if by_hash.any() else []
+        bucket = bucket.filter(pa.array(~by_hash))
         kinds = {"hashes": "<u8", "anchors": "<u8", "sizes": "<i8", "offsets": "<i4", "windows": "<i4", "notes": "<i8", "data": np.uint8}
         all_of = {k: _joined(bucket[k], v) for k, v in kinds.items()}
         marks = in_parts(all_of)
         cuts = np.cumsum([0, *(len(h) // 8 for h in bucket["hashes"].to_pylist())])
         places = np.r_[0, np.cumsum(all_of["windows"], dtype=np.int64)]
-        return _table(_FOUND, [(batch, all_of["hashes"][a:b].tobytes(), all_of["windows"][a:b].tobytes(), marks[places[a] : places[b]].astype("<i8").tobytes()) for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:])])
+        return _table(_FOUND, rows + [(batch, all_of["hashes"][a:b].tobytes(), all_of["windows"][a:b].tobytes(), marks[places[a] : places[b]].astype("<i8").tobytes(), b"") for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:])])
 
     def in_parts(sent: dict) -> np.ndarray:
         parts = len(sent["data"]) // PART_BYTES + 1
@@ -213,6 +257,10 @@ def shared_passages(
 
     def apply(batch: pa.Table, found: pa.Table) -> pa.Table:
         scan = Scan(batch["text"], spec)
+        doc_ids = batch["id"].combine_chunks().fill_null(NO_ID).to_numpy()
+        by_hash = np.array([len(a) > 0 for a in found["anchors"].to_pylist()], bool)
+        more = windows_in_question(scan, found.filter(pa.array(by_hash)), doc_ids) if by_hash.any() else None
+        found = found.filter(pa.array(~by_hash))
         hashes, windows, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("windows", "<i4"), ("marks", "<i8")))
         order = np.argsort(hashes)
         hit, at = member(scan.passage_hashes(), hashes[order])
@@ -220,8 +268,18 @@ def shared_passages(
         at = order[at[hit]] if len(order) else at[hit]
         place = ranges(scan.window, scan.windows)
         value = marks[ranges((np.cumsum(windows, dtype=np.int64) - windows)[at], scan.windows)]
-        doc_ids = batch["id"].combine_chunks().fill_null(NO_ID).to_numpy()
-        return pa.table({"row": batch["row"], **finish(scan, place, value, np.repeat(doc_ids[scan.doc], scan.windows))})
+        asked = place, value, np.repeat(doc_ids[scan.doc], scan.windows)
+        if more:
+            asked = tuple(map(np.concatenate, zip(asked, more)))
+        return pa.table({"row": batch["row"], **finish(scan, *asked)})
+
+    def windows_in_question(scan: Scan, found: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, value and document id of the windows that were compared by hash."""
+        hashes, anchors, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("anchors", "<u8"), ("marks", "<i8")))
+        order = np.argsort(hashes)
+        place, own, passage = scan.each_window(member(scan.key, np.unique(anchors))[0], spec.length)
+        hit, at = member(own, hashes[order])
+        return place[hit], marks[order[at[hit]]], ids[scan.doc[passage[hit]]]
 
     by_batch = dealt.groupBy("batch")
     repeated = by_batch.applyInArrow(send_keys, _KEYS).groupBy("bucket").applyInArrow(repeated_keys, _KEYS)

@@ -1,14 +1,18 @@
 """Repeat removal against a direct count of all windows."""
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
 
+from sunlit.llm import passages
 from sunlit.llm.byte_repeats import remove_repeated_bytes
 from sunlit.llm.fm_index import FMIndex
 from sunlit.llm.word_repeats import remove_repeated_words
 
+from .conftest import sentence
+
 
 def test_words_of_earlier_documents_go(docs, texts):
     words = {i: (t or "").encode().split() for i, t in texts.items()}
@@ -44,6 +48,28 @@ def test_bytes_that_start_elsewhere_go(docs, texts):
         assert got[i] == (len(own), sum(gone), spans, bytes(b for b, g in zip(own, gone) if not g)), i
 
 
+def test_many_different_passages_at_one_anchor(spark, monkeypatch):
+    rng = random.Random(8)
+    header = sentence(rng, 130)
+    texts = {i: f"{header} {sentence(rng, 100)}" for i in range(300)}
+    texts |= {300 + i: texts[i] + " end" for i in range(0, 40, 3)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for remove in (remove_repeated_words, remove_repeated_bytes):
+        monkeypatch.setattr(passages, "MANY_PASSAGES", 1 << 30)
+        want = sorted(map(str, remove(docs).collect()))
+        monkeypatch.setattr(passages, "MANY_PASSAGES", 0)
+        by_hash = remove(docs)
+        assert sorted(map(str, by_hash.collect())) == want
+    data = {i: t.encode() for i, t in texts.items()}
+    times = Counter(d[j : j + 400] for d in data.values() for j in range(len(d) - 399))
+    for r in by_hash.collect():
+        own, gone = data[r.row.doc_id], set()
+        for j in range(len(own) - 399):
+            if times[own[j : j + 400]] > 1:
+                gone.update(range(j, j + 400))
+        assert bytes(r.kept) == bytes(b for k, b in enumerate(own) if k not in gone)
+
+
 def test_repeated_ids_empty_tables_and_other_columns(spark, docs, no_docs):
     text = " ".join(f"w{i}" for i in range(20))
     twice = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
