@@ -8,16 +8,18 @@ the items occur.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .rolling import covered, runs
+from .storage import saved
 
-#: Most bytes of test items; the automaton goes to every executor.
+#: Bytes of test items in one automaton, which goes to every executor; more take further passes.
 MAX_ITEM_BYTES = 64 << 20
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -33,7 +35,7 @@ class SuffixAutomaton:
     A window is ``window`` consecutive words of an item, or a whole shorter item.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.window = window
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -115,7 +117,20 @@ class SuffixAutomaton:
                         items |= names
                         starts.append(i + 1 - size)
                         stops.append(i + 1)
-        return covered(np.array(starts, np.int64), np.array(stops, np.int64), len(text)), items
+        return covered(np.array(starts, np.int64), np.array(stops, np.int64), len(text)), items - {None}
+
+
+def _groups(items: DataFrame, limit: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """Ids and words of the items, in groups of up to ``limit`` bytes; at least one group."""
+    group, size = [], 0
+    for name, text in items.toLocalIterator():
+        more = len((text or "").encode())
+        if group and size + more > limit:
+            yield group
+            group, size = [], 0
+        group.append((name, words(text)))
+        size += more
+    yield group
 
 
 def remove_test_items(
@@ -126,15 +141,10 @@ def remove_test_items(
     Returns ``row`` (the other columns, whatever their names), ``n_words``, ``n_hit``,
     ``items`` (ids as strings, sorted as strings), ``kept`` (the text without the hit runs
     of words; null stays null) and ``rejected`` (more than ``coverage`` of the words are
-    hit). Items without words have no windows; equal items all count. Raises ValueError if
-    the items exceed ``MAX_ITEM_BYTES``.
+    hit). Items without words have no windows; equal items all count. Items without an id
+    are removed from the texts too, but can't be named in ``items``. For each further
+    ``MAX_ITEM_BYTES`` of items the texts are read once more.
     """
-    size = items.agg(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"{size} bytes of test items; run them in groups of {MAX_ITEM_BYTES}")
-    texts = items.select(F.col(item_id).cast("string"), item_text).where(f"{item_id} is not null").collect()
-    automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton([(r[0], words(r[1])) for r in texts], window))
-
     def without(text: str, hit: np.ndarray) -> str:
         data = text.encode()
         bounds = [m.span() for m in _WORD.finditer(data.lower())]
@@ -145,21 +155,46 @@ def remove_test_items(
                 at = bounds[b - 1][1]
         return b"".join([*out, data[at:]]).decode()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, n_hit, found, kept, rejected = [], [], [], [], []
-            for text in batch["text"].to_pylist():
-                own = words(text)
-                hit, names = automaton.value.hits(own)
-                count = int(hit.sum())
-                n_words.append(len(own))
-                n_hit.append(count)
-                found.append(sorted(names))
-                kept.append(without(text, hit) if count else text)
-                rejected.append(count > coverage * len(own))
-            columns = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string())), pa.array(kept, pa.string()), pa.array(rejected, pa.bool_())]
-            yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "n_words", "n_hit", "items", "kept", "rejected"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    def hits(shared: Broadcast, batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray, set[str]]]:
+        """Each text with the words and items that this or an earlier group of items hits."""
+        for text, before, names in zip(*(batch[c].to_pylist() for c in ("text", "hit", "items"))):
+            hit, found = shared.value.hits(words(text))
+            yield text, hit if before is None else hit | np.frombuffer(before, bool), found | set(names or ())
+
+    def mark(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(hit.tobytes() if hit.any() else None, sorted(names)) for _, hit, names in hits(shared, batch)]
+                columns = [pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], *columns], ["row", "text", "hit", "items"])
+
+        return run
+
+    def finish(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n_words, n_hit, found, kept, rejected = [], [], [], [], []
+                for text, hit, names in hits(shared, batch):
+                    count = int(hit.sum())
+                    n_words.append(len(hit))
+                    n_hit.append(count)
+                    found.append(sorted(names))
+                    kept.append(without(text, hit) if count else text)
+                    rejected.append(count > coverage * len(hit))
+                columns = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string())), pa.array(kept, pa.string()), pa.array(rejected, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "n_words", "n_hit", "items", "kept", "rejected"])
+
+        return run
+
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"),
+        F.col(text_col).alias("text"), F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"),
+    )
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"row {kind}, n_words long, n_hit long, items array<string>, kept string, rejected boolean")
+    send, last = docs.sparkSession.sparkContext.broadcast, None
+    for group in _groups(items.select(F.col(item_id).cast("string"), item_text), MAX_ITEM_BYTES):
+        if last:
+            rows = saved(rows.mapInArrow(mark(last), f"row {kind}, text string, hit binary, items array<string>"), "marked")
+            last.unpersist()
+        last = send(SuffixAutomaton(group, window))
+    return rows.mapInArrow(finish(last), f"row {kind}, n_words long, n_hit long, items array<string>, kept string, rejected boolean")

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import known_language
-from sunlit.llm import simhash
+from sunlit.llm import decontaminate, simhash
 from sunlit.llm.components import min_labels
 from sunlit.llm.decontaminate import remove_test_items
 from sunlit.llm.language import fit_languages, identify_languages
@@ -42,6 +42,14 @@ def test_windows_of_items_are_found(spark, docs, no_docs, texts):
     assert remove_test_items(no_docs, docs.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_items_without_id_and_in_groups_are_removed(spark, docs, texts, monkeypatch):
+    items = spark.createDataFrame([(1, texts[1]), (None, texts[3][-200:]), (3, "One, TWO"), (7, texts[7])], "item_id long, text string")
+    want = {r.row.doc_id: r for r in remove_test_items(docs, items).collect()}
+    assert want[3].n_hit > 0 and "None" not in str(want[3].items) and want[3].kept != texts[3]
+    monkeypatch.setattr(decontaminate, "MAX_ITEM_BYTES", 100)
+    assert {r.row.doc_id: r for r in remove_test_items(docs, items).collect()} == want
+
+
 def test_near_copies_are_components(docs, no_docs, texts, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_SIZE", 8)
     monkeypatch.setattr(simhash, "_LEAF", 4)
