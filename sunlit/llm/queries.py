@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_repeats import remove_repeated_bytes
@@ -12,6 +12,7 @@ from .decontaminate import remove_test_items
 from .language import crc_part, fit_languages, identify_languages
 from .licenses import scan_licenses
 from .packing import pack_documents, piece_checksums
+from .secrets import find_secrets
 from .simhash import near_duplicates
 from .storage import shared_folder
 from .token_files import read_token_files, write_token_files
@@ -96,3 +97,26 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document states."""
     return scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the secrets in its text; a source is an owner and a document a repository.
+
+    ``spans`` lists all as ``kind:start:end``, ``n_live`` counts those that look like
+    credentials in use and not like copied examples.
+    """
+
+    def joined(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def count(test) -> Column:
+        return F.size(F.filter("findings", test)).cast("long")
+
+    base = ("assign", "access", "hex")
+    return find_secrets(table(spark, tables_dir, "documents"), "source", "doc_id").select(
+        "row.doc_id",
+        *(count(lambda f, kind=kind: f["kind"] == kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(joined(F.filter("findings", lambda f: f["kind"].isin(*base))), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"),
+        count(lambda f: f["live"]).alias("n_live"),
+    )
