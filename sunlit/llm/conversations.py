@@ -255,7 +255,9 @@ def repaired_turns(turns: DataFrame, plan: DataFrame, columns: tuple[str, str, s
     """The turns after repair: ``conv``, ``part`` and ``place`` (their order), ``edit``, ``role`` and ``text``."""
     texts = _keyed(turns, columns).groupBy("id").agg(F.any_value("role").alias("own_role"), F.any_value("text").alias("text"))
     edits = plan.select("conv", "part", F.posexplode("edits").alias("place", "e")).select("conv", "part", "place", "e.*")
-    return edits.join(texts, "id", "left").select("conv", "part", "place", "edit", F.coalesce("role", "own_role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    order = ("conv", "part", "place", "edit")
+    kept = edits.join(texts, "id").select(*order, F.coalesce("role", "own_role").alias("role"), "text")
+    return kept.unionByName(edits.where("id is null").select(*order, "role", F.lit("").alias("text")))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
