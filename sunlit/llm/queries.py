@@ -109,14 +109,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    def count(test) -> Column:
-        return F.size(F.filter("findings", test)).cast("long")
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = ("assign", "access", "hex")
     return find_secrets(table(spark, tables_dir, "documents"), "source", "doc_id").select(
         "row.doc_id",
-        *(count(lambda f, kind=kind: f["kind"] == kind).alias(f"n_{kind}") for kind in base),
+        *map(count, base),
         F.sha2(joined(F.filter("findings", lambda f: f["kind"].isin(*base))), 256).alias("base_sha256"),
         joined(F.col("findings")).alias("spans"),
-        count(lambda f: f["live"]).alias("n_live"),
+        F.size(F.filter("findings", lambda f: f["live"])).cast("long").alias("n_live"),
     )
