@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import align_tokens, alignment_digests, link_counts
 from .byte_repeats import remove_repeated_bytes
 from .decontaminate import remove_test_items
 from .language import crc_part, fit_languages, identify_languages
@@ -120,3 +121,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         joined(F.col("findings")).alias("spans"),
         F.size(F.filter("findings", lambda f: f["live"])).cast("long").alias("n_live"),
     )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two models line up in every document, and how common their links are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    aligned = align_tokens(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer("byte_bpe_50k.json"), pieces)
+    return alignment_digests(aligned, link_counts(aligned)).select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
