@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 
 from .rolling import ranges
 
-#: Words, and their ids, that a worker keeps; beyond either it starts anew.
+#: Words that a worker keeps, and ids for each; beyond either it drops words that only one batch had.
 CACHED_WORDS = 1_500_000
-CACHED_IDS = 32_000_000
+IDS_A_WORD = 20
 #: What follows a letter and is neither letter, digit nor white space is a piece of its own.
 _MARKS = string.punctuation
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -51,32 +51,51 @@ class WordEncoder:
     numbers of words after a space, ``other`` those of words and pieces without one.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+        self.most = cached_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(definition)
-        self.model.encode_special_tokens = True
         settings = json.loads(definition)
+        #: Texts with one of these are encoded as a whole.
+        self.added = [t["content"] for t in settings["added_tokens"]]
         self.suffix = settings["model"].get("end_of_word_suffix") or ""
         vocabulary = settings["model"]["vocab"]
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, number in vocabulary.items():
             self.edge[number] = token.endswith(self.suffix) if self.suffix else token.startswith("Ġ")
-        self._forget()
-
-    def _forget(self) -> None:
         self.words: dict[str, int] = {}
         self.other: dict[str, int] = self.words if self.suffix else {}
-        self.pool, self.start, self.size, self.used, self.count = np.empty(1 << 16, np.uint32), np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64), 0, 0
+        self._clear()
+
+    def _clear(self) -> None:
+        """Room for ids; ``batches`` counts in how many a word was found."""
+        self.pool, self.start, self.size, self.batches = np.empty(1 << 16, np.uint32), *(np.zeros(1 << 14, np.int64) for _ in range(3))
+        self.used = self.count = 0
         self.nothing = self._add(np.empty(0, np.int64), np.zeros(1, np.int64))
 
+    def _forget(self) -> None:
+        """Keep what several batches had, unless that is most of it."""
+        kept = np.flatnonzero(self.batches[: self.count] > 1)
+        if 2 * len(kept) > self.most or 2 * self.size[kept].sum() > self.most * IDS_A_WORD:
+            kept = kept[:0]
+        place = np.full(self.count, -1)
+        place[kept] = np.arange(len(kept))
+        ids, sizes = self._ids(kept), self.size[kept]
+        self._clear()
+        place[kept] += self._add(ids, sizes)
+        for where in [self.words] if self.suffix else [self.words, self.other]:
+            left = {w: int(place[n]) for w, n in where.items() if n != _ODD and place[n] >= 0}
+            where.clear()
+            where.update(left)
+
     def _add(self, ids: np.ndarray, sizes: np.ndarray) -> int:
         """Keep the ids of further words; returns the first one's number."""
         while self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
         while self.count + len(sizes) > len(self.start):
-            self.start, self.size = (np.concatenate([x, np.empty_like(x)]) for x in (self.start, self.size))
+            self.start, self.size, self.batches = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.size, self.batches))
         self.pool[self.used : self.used + len(ids)] = ids
         first, self.count = self.count, self.count + len(sizes)
         self.start[first : self.count] = self.used + np.cumsum(sizes) - sizes
@@ -136,11 +155,13 @@ class WordEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [w for w in distinct if w not in where]:
             self._learn(new, where)
-        return np.fromiter(map(where.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        numbers = np.fromiter(map(where.__getitem__, distinct), np.int64, len(distinct))
+        self.batches[numbers[numbers != _ODD]] += 1
+        return numbers[coded.indices.to_numpy()]
 
     def _whole(self, text: str) -> int:
-        """Number of a text with runs of white space or unusual characters."""
-        if _UNUSUAL.search(text):
+        """Number of a text with runs of white space, unusual characters or added tokens."""
+        if _UNUSUAL.search(text) or any(t in text for t in self.added):
             ids = np.array(self._encode([text])[0], np.int64)
         else:
             units = _UNITS.findall(text)
@@ -150,9 +171,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and how many each text has. Null is empty."""
-        if len(self.words) + len(self.other) > CACHED_WORDS or self.used > CACHED_IDS:
+        if len(self.words) + len(self.other) > self.most or self.used > self.most * IDS_A_WORD:
             self._forget()
-        texts = texts.fill_null("")
+        texts = every = texts.fill_null("")
+        for token in self.added:
+            texts = pc.if_else(pc.match_substring(every, token, ignore_case=True), "", texts)
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " ") if self.suffix else texts, " ")
         bounds, words = split.offsets.to_numpy().astype(np.int64), split.values
         at = self._numbers(words, self.words)
@@ -162,19 +185,21 @@ class WordEncoder:
             for row in np.unique(np.searchsorted(bounds, np.flatnonzero(at == _ODD), side="right") - 1):
                 at[bounds[row] : bounds[row + 1]] = self.nothing
                 at[bounds[row]] = self._whole(texts[row].as_py())
+        for row in np.flatnonzero(pc.not_equal(texts, every).to_numpy(zero_copy_only=False)):
+            at[bounds[row]] = self._whole(every[row].as_py())
         sums = np.r_[0, np.cumsum(self.size[at])]
         return self._ids(at), np.diff(sums[bounds])
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str, cached_words: int) -> WordEncoder:
     """The worker's encoder for a tokenizer's definition (the text of its JSON file)."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, cached_words)
 
 
-def documents_with_end(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def documents_with_end(definition: str, texts: pa.Array, end_id: int, cached_words: int = CACHED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, as unsigned 32-bit; where each text's begin, and the end."""
-    ids, counts = encoder(definition).encode(texts)
+    ids, counts = encoder(definition, cached_words).encode(texts)
     stops = np.cumsum(counts + 1)
     out = np.full(len(ids) + len(counts), end_id, "<u4")
     out[ranges(stops - counts - 1, counts)] = ids

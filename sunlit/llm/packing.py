@@ -30,6 +30,8 @@ _PLACED = "doc_id long, start long, length long, ids binary, doc_tokens long, se
 _PARTS = ("doc_id", "start", "offset", "length", "doc_tokens")
 #: Pieces that go to Spark at once.
 _ROWS = 500
+#: The writer of the pieces needs the memory that more words would take.
+_CACHED_WORDS = 500_000
 
 
 def plan_packs(histogram: dict[int, int], limit: int) -> list[tuple[int, int, int, int]]:
@@ -100,7 +102,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, limit: int
         number, seen = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64)
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-                tokens, bounds = documents_with_end(shared.value, batch["text"], end_id)
+                tokens, bounds = documents_with_end(shared.value, batch["text"], end_id, _CACHED_WORDS)
                 counts = np.diff(bounds)
                 pieces = -(-counts // limit)
                 doc = np.repeat(np.arange(len(counts)), pieces)

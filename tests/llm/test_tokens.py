@@ -14,12 +14,11 @@ from sunlit.llm.packing import pack_documents, piece_checksums, plan_packs
 from sunlit.llm.token_files import TokenFile, read_token_files, write_token_files
 from sunlit.llm.wavelet import WaveletMatrix
 
-ODD = ["  a  b \n c\n\nd ", "it's  <|endoftext|> ok\n", " lead", "trail ", "tab\tx \t y", "İx 'S 12 3a4", "\n", "foo.bar,, .x 日本語 text", "a\x1cb c", None, "", "a. b, C!? d;\ne:", "İ###\nB$$", "\n. x", "a!!\n\nb&&,"]
+ODD = ["  a  b \n c\n\nd ", "it's  <|endoftext|> ok\n", "<|endoftext|>", "a<|EndOfText|> <|startoftext|>b c", " lead", "trail ", "tab\tx \t y", "İx 'S 12 3a4", "\n", "foo.bar,, .x 日本語 text", "a\x1cb c", None, "", "a. b, C!? d;\ne:", "İ###\nB$$", "\n. x", "a!!\n\nb&&,"]
 
 
 def ids_of(definition, texts):
     model = Tokenizer.from_str(definition)
-    model.encode_special_tokens = True
     return {i: [*model.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
 
 
@@ -35,6 +34,14 @@ def test_cached_words_give_the_tokenizers_ids(definitions, texts, name):
     assert got.tolist() == [i for w in want.values() for i in w[:-1]]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_small_cache_changes_no_id(definitions, texts, name):
+    model, encoder, every = Tokenizer.from_str(definitions[name]), WordEncoder(definitions[name], 300), [t or "" for t in texts.values()] * 3
+    for i in range(0, len(every), 7):
+        some = every[i : i + 7]
+        assert encoder.encode(pa.array(some))[0].tolist() == [i for t in some for i in model.encode(t, add_special_tokens=False).ids]
+
+
 def test_wavelet_matrix_answers():
     values = np.random.default_rng(1).integers(0, 300, 5000)
     matrix, every = WaveletMatrix.of(values, 9), np.arange(5000)
