@@ -75,8 +75,9 @@ def window_partials(readings: DataFrame, extra_keys: Sequence[Column | str] = ()
             .drop("w"))
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str] = ("plant_id", "bucket_start", "bucket_end")) -> DataFrame:
-    """Merge partial aggregates of the same window: add, take extremes."""
+def merge_partials(partials: DataFrame, keys: Sequence[str] = ("plant_id", "bucket_start", "bucket_end"),
+                   extra: Sequence[Column] = ()) -> DataFrame:
+    """Merge partial aggregates of the same window: add, take extremes.  ``extra`` aggregates come last."""
     return partials.groupBy(*keys).agg(
         F.sum("reading_count").alias("reading_count"),
         F.min("window_start").alias("window_start"),
@@ -86,6 +87,7 @@ def merge_partials(partials: DataFrame, keys: Sequence[str] = ("plant_id", "buck
         F.sum("temp_total").alias("temp_total"),
         F.max("max_power_mw").alias("max_power_mw"),
         F.min("min_power_mw").alias("min_power_mw"),
+        *extra,
     )
 
 

@@ -33,12 +33,16 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def table_names(spark: SparkSession, path: str) -> list[str]:
+    """Data files and folders directly below ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds data files or partition folders."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    return bool(table_names(spark, path))
 
 
 def _comparable(schema: T.StructType) -> list[tuple[str, str]]:

@@ -4,8 +4,10 @@ Per micro-batch: rows set aside for clock skew are skipped; each row gets the
 watermark of its arrival instant (latest earlier event time minus the delay)
 and is dropped when its event time is at or before it; of the rest, the
 earliest arrival of each event id is kept unless an earlier batch already
-kept that id.  Kept ids stay in state only while their event time is after
-the watermark; older copies are dropped by the watermark anyway.
+kept that id.  A copy may carry a newer event time than the row that was kept, so
+the watermark alone would not stop it: the ids of all kept rows are looked up in
+the output itself.  Each batch adds its own files there and rewrites none, and of the
+earlier ones only the id column is read.
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ class DedupStream:
         if batch_id > 0 and table_exists(spark, f"{self.state_path(batch_id - 1)}/meta"):
             prev = self.state_path(batch_id - 1)
             prior_max = spark.read.parquet(f"{prev}/meta").first().max_event_time
-            seen = spark.read.schema(f"{self.key} string, {self.event_time} timestamp").parquet(f"{prev}/ids")
+            if table_exists(spark, self.output_path):
+                seen = self.read_output(spark).filter(F.col("batch_id") < batch_id).select(self.key)
         kept = batch.filter(~watermark.skewed(self.event_time, self.arrival, self.max_skew_s))
         prior = F.lit(prior_max).cast("timestamp") if prior_max is not None else None
         marked = watermark.with_watermark_before(kept, self.arrival, self.event_time, self.delay_s, prior)
@@ -53,21 +56,14 @@ class DedupStream:
         first = remaining.groupBy(self.key).agg(F.min_by(F.struct(*cols), F.col(self.arrival)).alias("_r")) \
             .select("_r.*")
         if seen is not None:
-            first = first.join(seen.select(self.key), self.key, "left_anti")
-        first = first.checkpoint(eager=True)
+            # Only ids of this batch leave the scan of the earlier ones.
+            again = seen.join(first.select(self.key), self.key, "left_semi").distinct()
+            first = first.join(again, self.key, "left_anti")
         (first.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.output_path))
         batch_max = kept.agg(F.max(self.event_time).alias("m")).first().m
         new_max = max([t for t in (prior_max, batch_max) if t is not None], default=None)
-        ids = first.select(self.key, self.event_time)
-        if seen is not None:
-            ids = seen.unionByName(ids)
-        if new_max is not None:
-            horizon = F.lit(new_max).cast("timestamp") - F.make_dt_interval(secs=F.lit(self.delay_s))
-            ids = ids.filter(F.col(self.event_time) > horizon)
-        path = self.state_path(batch_id)
-        ids.write.mode("overwrite").parquet(f"{path}/ids")
-        spark.createDataFrame([(new_max,)], "max_event_time timestamp").write.mode("overwrite").parquet(f"{path}/meta")
+        spark.createDataFrame([(new_max,)], "max_event_time timestamp").write.mode("overwrite").parquet(f"{self.state_path(batch_id)}/meta")
 
     def read_output(self, spark) -> DataFrame:
         return spark.read.schema(with_batch_id(schemas.LANDED_READING)).parquet(self.output_path)

@@ -113,3 +113,17 @@ def test_table_of_several_files_streams_like_the_batch(spark, sf0001, tmp_path):
     seen = []
     step(source, type("Count", (), {"process": staticmethod(lambda df, i: seen.append(df.count()))}), str(tmp_path / "checkpoint"))
     assert len(seen) == 3 and sum(seen) == readings.read_readings(spark, sf0001).count()
+
+
+def test_an_id_once_kept_never_returns(spark, tmp_path):
+    """Its copy comes two batches later with a newer time, when the watermark has passed the first one."""
+    from sunlit.streaming.dedup import DedupStream
+
+    noon, step = dt.datetime(2024, 1, 1, 12, 0), DedupStream(str(tmp_path / "job"))
+    batches = [[("a", 0), ("a", 0), ("b", 1)], [("c", 60)], [("a", 61), ("d", 61), ("late", 10)], []]
+    for i, rows in enumerate(batches):
+        made = [(k, "p", "s", "inverter", noon + dt.timedelta(minutes=m), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, None, None,
+                 noon + dt.timedelta(minutes=60 + i)) for k, m in rows]
+        for _ in range(2):  # a batch that is run again changes nothing
+            step.process(spark.createDataFrame(made, schemas.LANDED_READING), i)
+    assert sorted(r.event_id for r in step.read_output(spark).collect()) == ["a", "b", "c", "d"]
