@@ -102,5 +102,23 @@ def merge_into_day_table(spark: SparkSession, batch: DataFrame, path: str, day_o
      .partitionBy("day").parquet(path))
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int, day_of: str, schema: T.StructType,
+                 cluster: Sequence[str] = ()) -> None:
+    """Add a batch to a table as files of its own, by day; no earlier file is read or written.
+
+    The files lie under the batch's id, so a batch that is written again replaces itself
+    and adds no rows, even if its days have changed.  ``schema`` is the table's.
+    """
+    check_schema(schema, rows.schema)
+    (rows.withColumn("day", F.to_date(F.col(day_of))).sortWithinPartitions("day", *cluster)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{path}/batch_id={batch_id}"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches of a table, with ``batch_id`` and ``day``; a filter on the day skips its other files."""
+    keys = [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+    return spark.read.schema(T.StructType([*schema.fields, *keys])).parquet(path)
+
+
 def read_day_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

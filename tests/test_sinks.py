@@ -82,9 +82,12 @@ def message(spark, path, *readings):
     return jobs._payloads_with_position(spark, str(path))
 
 
+def shown(table):
+    return sorted((r.plant_id, r.bucket_start.minute, r.reading_count, r.avg_power_mw) for r in table.collect())
+
+
 def stored(spark, path):
-    return sorted((r.plant_id, r.bucket_start.minute, r.reading_count, r.avg_power_mw)
-                  for r in spark.read.parquet(path).collect())
+    return shown(spark.read.parquet(path))
 
 
 def test_later_readings_join_a_stored_window_once(spark, tmp_path):
@@ -135,10 +138,13 @@ def test_stream_batch_run_again_adds_no_rows(spark, tmp_path):
     first = message(spark, tmp_path / "a", ("north", 1, 2.0))
     second = message(spark, tmp_path / "b", ("north", 3, 4.0), ("north", 4, None))
     job = PayloadJob(str(tmp_path / "out"))
-    for batch, number in ((first, 0), (second, 1), (second, 1)):
-        job.process(batch, number)
-    assert stored(spark, job.metrics_path) == [("north", 0, 2, 3.0)]
-    assert spark.read.parquet(job.dlq_path).count() == 1
+    job.process(first, 0)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "out").rglob("*.parquet") if "batch_id=0" in str(f)}
+    for _ in range(2):
+        job.process(second, 1)
+        assert shown(job.metrics(spark)) == [("north", 0, 2, 3.0)]
+        assert spark.read.parquet(job.dlq_path).count() == 1
+    assert files and all(f.stat().st_mtime_ns == then for f, then in files.items())  # no earlier file was written again
 
 
 def test_windows_whose_model_or_rule_divides_by_zero_are_dead_letters(spark):
