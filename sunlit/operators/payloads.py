@@ -12,9 +12,12 @@ breaks the parse, and the second element must be the marker.  A body that
 could itself spell the marker (it holds the marker text or a ``\\u`` escape)
 is parsed once more with a second marker; no body can satisfy both.
 
-Every check is a Column expression over that map, so the whole validation is
-one whole-stage-codegen projection with no Python in the path, and a bad row
-never fails the job.
+Every check is a Column expression over that map, with no Python in the path, and a bad
+row never fails the job.
+
+Most messages are ordinary: an object of known keys with plain strings and numbers.  One
+pattern tells these, one typed parse reads them, and those within all bounds are accepted
+at once.  Everything else takes the way described above, which alone rejects.
 """
 
 from __future__ import annotations
@@ -42,6 +45,11 @@ def _wrapped_ok(wrapped: Column, mark: str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once a row: Spark copies no generator into the filters and columns that use it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add ``utf8_ok``, ``is_object`` and ``_fields`` (the object as a map).
 
@@ -196,11 +204,53 @@ def error_list() -> Column:
             .otherwise(body_errors))
 
 
+_NUMBER = r"(?:0|-?[1-9][0-9]*)(?:\.[0-9]+)?"
+_TIME = r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-](?:0[0-9]|1[0-3]):[0-5][0-9])?"
+
+
+def _ordinary_pattern() -> str:
+    """One object of known keys, in any order, whose values need no special treatment."""
+    plain = r"[ !#-\[\]-~\u00C0-\u024F]*"
+    ids = "|".join(f for f in contract.TEXT_FIELDS if f != "timestamp")
+    optional = "|".join(f for f in contract.MEASURE_FIELDS if f not in contract.REQUIRED_FIELDS)
+    pairs = [rf'"(?:{ids})": ?"{plain}"', f'"timestamp": ?"{_TIME}"',
+             f'"(?:{"|".join(contract.MEASURE_FIELDS)})": ?{_NUMBER}', f'"(?:{optional})": ?null']
+    pair = f"(?:{'|'.join(pairs)})"
+    return rf"^\{{{pair}(?:, ?{pair})*+\}}\z"
+
+
+def _read_ordinary(payloads: DataFrame) -> DataFrame:
+    """Add ``_r``: the typed reading of an ordinary message that meets the contract, else null."""
+    text = F.col("value").cast("string")
+    kinds = [f"{f} {'string' if f in contract.TEXT_FIELDS else 'double'}" for f in contract.ALL_FIELDS]
+    df = _once(payloads, "_p", F.when(text.rlike(_ordinary_pattern()), F.from_json(text, ", ".join(kinds))))
+    ids = [F.trim(f"_p.{f}").alias(f) for f in ("event_id", "plant_id", "sensor_id", "sensor_type")]
+    time = F.col("_p.timestamp").try_cast("timestamp").alias("timestamp")
+    df = _once(df, "_read", F.struct(*ids, time, *(F.col(f"_p.{f}") for f in contract.MEASURE_FIELDS))).drop("_p")
+    fine = F.col("_read.timestamp").isNotNull() & F.col("_read.sensor_type").isin(*contract.SENSOR_TYPES)
+    for f, lo, hi in contract.ID_LENGTHS:
+        n = F.length(f"_read.{f}")
+        fine = fine & (n >= lo if hi is None else n.between(lo, hi))
+    for f, lo, hi, _ in contract.MEASURES:
+        within = F.col(f"_read.{f}").between(lo, hi)
+        fine = fine & (within if f in contract.REQUIRED_FIELDS else F.coalesce(within, F.col(f"_read.{f}").isNull()))
+    return _once(df, "_r", F.when(fine, F.col("_read"))).drop("_read")
+
+
 def validate(payloads: DataFrame, keep: tuple[str, ...] = ("message_id", "publish_time")) -> DataFrame:
     """Split decision for every message: ``valid``, ``errors`` and typed fields.
 
     Exactly one output row per input row; rejected rows carry null fields.
     """
+    read = _read_ordinary(payloads)
+    extra = [c for c in payloads.columns if c.startswith("_src_") and c not in keep]
+    accepted = read.where("_r is not null").select(
+        *keep, F.lit(True).alias("valid"), F.array().cast("array<string>").alias("errors"), "_r.*", *extra, "value")
+    return accepted.unionByName(validate_each(read.where("_r is null").drop("_r"), keep))
+
+
+def validate_each(payloads: DataFrame, keep: tuple[str, ...] = ("message_id", "publish_time")) -> DataFrame:
+    """``validate`` with every check on every message."""
     df = checked(payloads)
     valid = (F.col("is_object") & F.col("schema_ok") & F.col("strings_ok") & F.col("type_ok")
              & F.col("time_ok") & F.col("ranges_ok"))

@@ -33,8 +33,8 @@ def body(**changes):
 CASES = {
     "base": (body(), True),
     "optional": (body(wind_speed_ms=5.0, humidity_pct=20.0), True),
-    "bad_enum": (body(sensor_type="unknown_type"), False),
-    "two_ranges": (body(lmd_ghi=2000, power_mw=-1), False),
+    "bad_enum": (body(sensor_type="turbine"), False),
+    "two_ranges": (body(lmd_ghi=1612.5, power_mw=-0.75), False),
     "extra_key": (body(extra_field=1), False),
     "unrelated": (b'{"foo": "bar"}', False),
     "on_bounds": (body(lmd_ghi=1500, power_mw=0, module_temp_c=-40, ambient_temp_c=65, dc_voltage=0,
@@ -167,3 +167,20 @@ def test_audit_counts_number_breaches_only(spark, case_frame):
     assert rows[("power_mw", "below_min")] == (1, 1)
     assert rows[("dc_current", "missing")] == (2, 2)  # the key-less body and the one without it
     assert ("power_mw", "above_max") not in rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ordinary_messages_are_read_as_by_every_check(spark, data_root, folder):
+    """Stored messages, and some with values near the limits of the short way."""
+    body = {"event_id": " e ", "plant_id": "é", "sensor_id": "s", "sensor_type": "weather", "timestamp": "2024-02-29T23:59:59.123456+05:30",
+            "lmd_ghi": 0, "power_mw": 12.25, "module_temp_c": -0.0, "ambient_temp_c": -1.5, "dc_voltage": 1e2, "dc_current": 99.9}
+    changes = [{}, {"wind_speed_ms": None}, {"plant_id": " p"}, {"timestamp": "2023-02-29T00:00:00Z"}, {"timestamp": "0999-01-01T00:00:00"},
+               {"timestamp": "2024-01-01T24:00:00Z"}, {"dc_current": 100.1}, {"humidity_pct": 101}, {"power_mw": None}, {"sensor_type": "Weather"}]
+    texts = [json.dumps(body | c, ensure_ascii=False) for c in changes]
+    texts += [texts[0] + " ", texts[0] + "x", texts[0].replace("}", ', "power_mw": 3}'), texts[0].replace("}", ', "power_mw": 300}'), texts[0].replace("12.25", "012.25")]
+    stored = spark.read.schema(schemas.PAYLOAD).parquet(f"{data_root}/{folder}/payloads.parquet")
+    made = spark.createDataFrame([(f"own{i}", None, bytearray(t, "utf-8")) for i, t in enumerate(texts)], stored.schema)
+    payloads = stored.unionByName(made)
+    fast, slow = (sorted(map(repr, f(payloads).drop("value").collect())) for f in (P.validate, P.validate_each))
+    assert fast == slow
+    assert P._read_ordinary(stored).where("_r is not null").count() > 0.5 * stored.count()

@@ -58,15 +58,15 @@ def test_classification_table(spark):
 
 
 def test_single_rules(spark):
-    df = spark.createDataFrame([(60.0,), (95.0,), (85.0,)], "avg_module_temp_c double")
+    df = spark.createDataFrame([(93.5,), (61.25,), (84.9,), (102.0,)], "avg_module_temp_c double")
     scores = [r.score for r in scoring.rule_verdicts(df, scoring.thermal_rule()).collect()]
-    assert scores == pytest.approx([0.0, 10 / 85, 0.0])
-    capped = scoring.rule_verdicts(spark.createDataFrame([(200.0,)], "avg_module_temp_c double"),
-                                   scoring.thermal_rule(50.0)).first().score
+    assert scores == pytest.approx([0.1, 0.0, 0.0, 0.2])
+    capped = scoring.rule_verdicts(spark.createDataFrame([(131.0,)], "avg_module_temp_c double"),
+                                   scoring.thermal_rule(40.0)).first().score
     assert capped == 1.0
-    inv = spark.createDataFrame([(3.0, None), (3.0, 3.1), (1.0, 3.0)], "avg_power_mw double, predicted_power_mw double")
+    inv = spark.createDataFrame([(0.9, 3.6), (2.2, 2.0), (4.5, None), (2.6, 2.0)], "avg_power_mw double, predicted_power_mw double")
     assert [r.score for r in scoring.rule_verdicts(inv, scoring.inverter_rule()).collect()] == \
-        pytest.approx([0.0, 0.0, 2 / 3])
+        pytest.approx([0.75, 0.0, 0.0, 0.3])
 
 
 def test_merged_panes_equal_windows(spark, sf001):
