@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,11 @@ from .storage import saved
 #: Bytes of a range, and how many fragments one step of the tree joins.
 RANGE_BYTES = 1 << 20
 FAN = 16
-#: Bytes of text encoded at once.
-_BATCH = 1 << 20
+#: Bytes of text encoded at once; each word among them is encoded once.
+_BATCH = 4 << 20
+_WORDS = 10_000
+#: White space that no model reads word by word.
+_RUN = re.compile(r"\s (?:\s|\Z)|  ")
 _WORD_START = re.compile(rb"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 _SIDES = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
 _FRAGMENT = f"ok boolean, {_SIDES}"
@@ -66,6 +70,7 @@ class TokenPair:
         count = self.b.get_piece_size()
         words = [self.b.id_to_piece(i) for i in range(count)]
         self.b_bytes = np.array([bytes([int(w[3:-1], 16)]) if self.b.is_byte(i) else w.replace("▁", " ").encode() for i, w in enumerate(words)], object)
+        self.space = self.b.piece_to_id("▁")
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side], np.int64) for side in (self.a_bytes, self.b_bytes))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,6 +79,42 @@ class TokenPair:
         for own, other in zip(a, self.b.encode(texts, num_threads=1)):
             yield np.array(own.ids, np.int64), np.array(other, np.int64)
 
+    def _words(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Both models' ids of all words, how many each has, the words' bytes, and which are not spelled out."""
+        data = [b" " + w.encode() for w in words]
+        own = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        sides = (own, [ids or [self.space] for ids in self.b.encode(words, num_threads=1)])
+        bad = np.zeros(len(words), bool)
+        for spelled, side in zip((self.a_bytes, self.b_bytes), sides):
+            if b"".join(spelled[np.fromiter(chain.from_iterable(side), np.int32)]) != b"".join(data):
+                bad |= [b"".join(spelled[ids]) != d for ids, d in zip(side, data)]
+        if bad.any():
+            data, *sides = ([x[:0] if wrong else x for wrong, x in zip(bad, part)] for part in (data, *sides))
+        ids = [np.fromiter(chain.from_iterable(side), np.int32) for side in sides]
+        sizes = [np.fromiter(map(len, part), np.int64, len(words)) for part in (*sides, data)]
+        return (*ids, *sizes, bad)
+
+    def by_word(self, texts: list[str]) -> list[tuple]:
+        """Whole texts as fragments, joined from those of their words, each with the space before it.
+
+        The tokens of all different words are aligned in one go, as if they made up a text.
+        """
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded, bounds = split.values.dictionary_encode(), split.offsets.to_numpy()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        parts = [self._words(words[i : i + _WORDS]) for i in range(0, len(words), _WORDS)]
+        a, b, a_sizes, b_sizes, lengths, bad = (np.concatenate(x) for x in zip(*parts))
+        stops, ends = np.cumsum(lengths), [np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])]
+        common = np.intersect1d(*ends, assume_unique=True)
+        counts = [np.diff(np.searchsorted(e, common, side="right"), prepend=0) for e in ends]
+        groups = np.diff(np.searchsorted(common, stops, side="right"), prepend=0)
+        rows = []
+        for values, size in zip((a, b, *counts), (a_sizes, b_sizes, groups, groups)):
+            own, start = size[at], np.cumsum(size) - size
+            rows.append(np.split(values[ranges(start[at], own)], np.r_[0, np.cumsum(own)][bounds[1:-1]]))
+        wrong = np.r_[0, np.cumsum(bad[at])][bounds]
+        return [_BROKEN if w else (True, x, y, np.r_[c, 0], np.r_[d, 0]) for w, x, y, c, d in zip(np.diff(wrong), *rows)]
+
     def fragment(self, a: np.ndarray, b: np.ndarray, text: bytes, start: int, stop: int) -> tuple:
         """The fragment of ``text`` between two of its bytes; both models' tokens must spell the text."""
         if b"".join(self.a_bytes[a]) != text or b"".join(self.b_bytes[b]) != text:
@@ -162,10 +203,13 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes, text_col: str
                 part = batch.slice(first, last - first)
                 texts = part["text"].to_pylist()
                 starts, stops = (part[c].to_pylist() for c in ("start", "stop"))
-                rows = []
-                for (a, b), own, start, stop in zip(pair.encode(texts), texts, starts, stops):
-                    whole = b" " + own.encode()
-                    rows.append(pair.fragment(a, b, whole, start or 0, stop or len(whole)) if own else _BROKEN)
+                plain = [i for i, t in enumerate(texts) if t and stops[i] is None and not _RUN.search(" " + t)]
+                done = dict(zip(plain, pair.by_word([texts[i] for i in plain]))) if plain else {}
+                others = [i for i, t in enumerate(texts) if t and i not in done]
+                for i, (a, b) in zip(others, pair.encode([texts[i] for i in others])):
+                    whole = b" " + texts[i].encode()
+                    done[i] = pair.fragment(a, b, whole, starts[i] or 0, stops[i] or len(whole))
+                rows = [done.get(i, _BROKEN) for i in range(len(texts))]
                 yield _table(rows, **{n: part[n] for n in part.schema.names if n not in ("text", "start", "stop")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
