@@ -31,7 +31,7 @@ _PARTS = ("doc_id", "start", "offset", "length", "doc_tokens")
 #: Pieces that go to Spark at once.
 _ROWS = 500
 #: The writer of the pieces needs the memory that more words would take.
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 400_000
 
 
 def plan_packs(histogram: dict[int, int], limit: int) -> list[tuple[int, int, int, int]]:
