@@ -34,7 +34,7 @@ from .storage import saved
 RANGE_BYTES = 1 << 20
 FAN = 16
 #: Bytes of text encoded at once; each word among them is encoded once.
-_BATCH = 4 << 20
+_BATCH = 2 << 20
 _WORDS = 10_000
 #: White space that no model reads word by word.
 _RUN = re.compile(r"\s (?:\s|\Z)|  ")
