@@ -36,6 +36,8 @@ FAN = 16
 #: Bytes of text encoded at once; each word among them is encoded once.
 _BATCH = 2 << 20
 _WORDS = 10_000
+#: Aligned texts worked on at once.
+_ROWS = 500
 #: White space that no model reads word by word.
 _RUN = re.compile(r"\s (?:\s|\Z)|  ")
 _WORD_START = re.compile(rb"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
@@ -250,9 +252,14 @@ def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, of which fewer are worked on at once."""
+    return (batch.slice(i, _ROWS) for batch in batches for i in range(0, batch.num_rows, _ROWS))
+
+
 def _closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole texts: the prefix is their first group, and nothing is left open at the end."""
-    for batch in batches:
+    for batch in _few(batches):
         rows = [(ok, a, b, x[:-1], y[:-1]) for ok, a, b, x, y in _fragments(batch)]
         yield _table(rows, row=batch["row"]).select(["row", *_COUNTED])
 
@@ -273,7 +280,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in _few(batches):
             new, found = np.unique(_links(batch)[0], return_counts=True)
             keys, place = np.unique(np.r_[keys, new], return_inverse=True)
             counts = np.bincount(place, np.r_[counts, found], len(keys)).astype(np.int64)
@@ -295,7 +302,7 @@ def alignment_digests(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         pairs, common = shared.value
         highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
         np.maximum.at(highest, pairs & 0xFFFFFFFF, common)
-        for batch in batches:
+        for batch in _few(batches):
             links, bounds = _links(batch)
             count = common[np.searchsorted(pairs, links)]
             best = count == highest[links & 0xFFFFFFFF]
