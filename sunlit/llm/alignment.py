@@ -18,13 +18,14 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .rolling import ranges
@@ -53,6 +54,18 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand fewer rows to Python at once: aligned texts are four lists each."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class TokenPair:
     """A byte-level ``tokenizers`` model and a ``sentencepiece`` model, and the bytes of their tokens.
 
@@ -239,7 +252,8 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes, text_col: str
     while (last := level.agg(F.max("place")).first()[0]) is not None and last > 0:
         level = saved(level.groupBy("at", F.floor(F.col("place") / FAN)).applyInArrow(joined, keyed), "fragments")
     both = short.unionByName(long.select("at", "row").join(level, "at").drop("at", "place"))
-    return saved(both.mapInArrow(_closed, f"row {row}, {_SIDES}"), "alignment")
+    with _short_batches(spark):
+        return saved(both.mapInArrow(_closed, f"row {row}, {_SIDES}"), "alignment")
 
 
 def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -293,7 +307,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def alignment_digests(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Per document: tokens, groups and links, how common its links are, and a digest of its groups."""
-    own = counts.select((F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")).alias("pair"), "count").orderBy("pair").toPandas()
+    with _short_batches(aligned.sparkSession):
+        own = counts.select((F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")).alias("pair"), "count").orderBy("pair").toPandas()
     shared = aligned.sparkSession.sparkContext.broadcast((own["pair"].to_numpy(np.int64), own["count"].to_numpy(np.int64)))
     columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     kind = aligned.schema["row"].dataType.simpleString()
@@ -312,7 +327,8 @@ def alignment_digests(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             texts = [hashlib.sha256(_spelled(*row[1:])).hexdigest() if n else "" for row, n in zip(_fragments(batch), groups)]
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(n, pa.int64()) for n in numbers), pa.array(texts, pa.string())], ["row", *columns, "groups_sha256"])
 
-    return aligned.mapInArrow(digest, f"row {kind}, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string")
+    with _short_batches(aligned.sparkSession):
+        return saved(aligned.mapInArrow(digest, f"row {kind}, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string"), "alignment")
 
 
 @lru_cache(maxsize=1)
