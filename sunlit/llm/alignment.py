@@ -244,16 +244,16 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes, text_col: str
     is_long = F.octet_length("text") > range_bytes
     none = F.lit(None).cast("long")
     row = everything.schema["row"].dataType.simpleString()
-    short = everything.where(~is_long).select("row", "text", none.alias("start"), none.alias("stop")).mapInArrow(encode, f"row {row}, {_FRAGMENT}")
+    short = everything.where(~is_long).select("row", "text", none.alias("start"), none.alias("stop")).mapInArrow(lambda batches: _closed(encode(batches)), f"row {row}, {_SIDES}")
     long = saved(everything.where(is_long), "long-texts")
     keyed = f"at long, place long, {_FRAGMENT}"
     windows = long.select("at", "text").mapInArrow(cut, "at long, place long, text string, start long, stop long")
     level = saved(windows.repartition("at", "place").mapInArrow(encode, keyed), "fragments")
     while (last := level.agg(F.max("place")).first()[0]) is not None and last > 0:
         level = saved(level.groupBy("at", F.floor(F.col("place") / FAN)).applyInArrow(joined, keyed), "fragments")
-    both = short.unionByName(long.select("at", "row").join(level, "at").drop("at", "place"))
+    joined_texts = long.select("at", "row").join(level, "at").drop("at", "place").mapInArrow(_closed, f"row {row}, {_SIDES}")
     with _short_batches(spark):
-        return saved(both.mapInArrow(_closed, f"row {row}, {_SIDES}"), "alignment")
+        return saved(short.unionByName(joined_texts), "alignment")
 
 
 def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -293,6 +293,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _pair.cache_clear()  # the models are not needed any more
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in _few(batches):
             new, found = np.unique(_links(batch)[0], return_counts=True)
