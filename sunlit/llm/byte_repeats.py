@@ -77,9 +77,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return np.bincount(group)
 
     def repeated(sent: dict) -> np.ndarray:
-        _, index, place = np.unique(sent["hashes"], return_index=True, return_inverse=True)
+        ends, text, distinct = np.cumsum(sent["sizes"]), sent["data"].tobytes(), {}
+        place = np.array([distinct.setdefault(text[a:b], len(distinct)) for a, b in zip(ends - sent["sizes"], ends)])
+        index = np.unique(place, return_index=True)[1]
+        del text, distinct
         times = np.bincount(place, weights=sent["notes"])
-        begin, windows = (np.cumsum(sent["sizes"]) - sent["sizes"])[index], sent["windows"][index].astype(np.int64)
+        begin, windows = (ends - sent["sizes"])[index], sent["windows"][index].astype(np.int64)
         first = np.cumsum(windows) - windows
         again = np.repeat(times > 1, windows)
         anchor = np.unique(sent["anchors"][index], return_inverse=True)[1]
@@ -99,7 +102,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             left = left[sorter.agree(suffix[left], suffix[left + 1], length)]
             left = left[verified(sent["data"], suffix[left], suffix[left + 1], passage[chosen[left]], passage[chosen[left + 1]])]
             again[chosen[left]] = again[chosen[left + 1]] = True
-        return again[ranges(first[place], sent["windows"])].astype(np.int64)
+        return again[ranges(first[place], sent["windows"])].astype(np.int8)
 
     def verified(data: np.ndarray, a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Compare the bytes of matches; those of one pair of passages at one shift at once."""
@@ -137,5 +140,5 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             "kept": pa.array([out[i:j] for i, j in zip(bounds, bounds[1:])], pa.binary()),
         }
 
-    spec = Windows(length, max(1, length * 3 // 4), words=False)
+    spec = Windows(length, max(1, length * 3 // 4), words=False, mark="i1")
     return shared_passages(docs, id_col, text_col, spec, copies, repeated, cut, "n_bytes long, n_removed long, n_spans long, kept binary")

@@ -12,9 +12,9 @@ equal anchors, so:
 
 A passage that any number of documents share is sent once by each batch, so no task gets
 a row for every copy. Where very many different passages hold one anchor, as at the end of
-a header that many documents share, their windows are compared by hash instead: each batch
-sends the distinct ones, dealt by that hash, so no task gets all of them. No candidate is
-capped or dropped.
+a header that many documents share, the batches first find out, from the hashes of their
+windows, which windows stand in more than one place. Only these are sent, dealt by anchor
+and the text around it, and compared like all others. No candidate is capped or dropped.
 """
 
 from __future__ import annotations
@@ -29,24 +29,29 @@ from pyspark.sql import functions as F
 
 from .rolling import PrefixHashes, mix, ranges, runs, window_anchors, word_bounds
 
-BATCHES_PER_PARTITION = 4
+#: Text of one batch (about), which a Python worker holds as a whole; texts are never cut.
+BATCH_BYTES = 1 << 20
+#: Text of the corpus for each bucket.
+BUCKET_BYTES = 32 << 20
 #: Bytes of passages that are compared at once; a bucket is worked off in such parts.
-PART_BYTES = 4 << 20
-#: An anchor with more different passages is compared window by window.
+PART_BYTES = 1 << 20
+#: An anchor with more different passages is first reduced to its repeated windows.
 MANY_PASSAGES = 4096
-_KEYS = "bucket int, batch int, keys binary, counts binary"
+_KEYS = "bucket int, batch int, keys binary, counts binary, again binary, anchors binary"
+_WINDOWS = "bucket int, batch int, hashes binary, anchors binary, times binary"
 _SENT = "bucket int, batch int, hashes binary, anchors binary, sizes binary, offsets binary, windows binary, notes binary, data binary"
-_FOUND = "batch int, hashes binary, windows binary, marks binary, anchors binary"
+_FOUND = "batch int, hashes binary, windows binary, marks binary, again binary, anchors binary"
 NO_ID = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` units; anchors of ``k`` units. ``words``: units are words, else bytes."""
+    """Windows of ``length`` units; anchors of ``k`` units. ``words``: units are words, else bytes; ``mark``: type of a window's mark."""
 
     length: int
     k: int
     words: bool
+    mark: str
 
 
 class Scan:
@@ -97,6 +102,27 @@ class Scan:
         place = ranges(self.window[passage], self.windows[passage])
         return place, mix(self.hashes.slices(place, place + length)), np.repeat(passage, self.windows[passage])
 
+    def split(self, which: np.ndarray, again: np.ndarray, length: int) -> None:
+        """Replace the chosen passages by runs of their windows whose hash is in ``again`` (sorted).
+
+        The windows of a run reach back from the anchor about equally far, so they have a core
+        of text in common. The run's key stands for anchor and core: equal windows have equal
+        keys, and most passages that differ have different ones.
+        """
+        place, hashes, passage = self.each_window(which, length)
+        hit = member(hashes, again)[0]
+        place, passage, step = place[hit], passage[hit], max(1, length // 4)
+        back = (self.at[passage] - place) // step
+        breaks = (np.diff(place) != 1) | (np.diff(passage) != 0) | (np.diff(back) != 0)
+        first, last = runs(np.cumsum(np.r_[False, breaks])[: len(place)])
+        passage, back = passage[first], back[first]
+        core = self.at[passage] - back * step
+        key = mix(self.key[passage] ^ mix(self.hashes.slices(core, core - step + 1 + length) + back.astype(np.uint64)))
+        new = {"window": place[first], "windows": last - first, "unit_stop": place[last - 1] + length, "at": self.at[passage], "key": key, "doc": self.doc[passage]}
+        self.keep(~which)
+        for name, values in new.items():
+            setattr(self, name, np.concatenate([getattr(self, name), values]))
+
     def bytes_of(self, unit: np.ndarray) -> np.ndarray:
         return unit if self.start is None else self.start[unit]
 
@@ -145,15 +171,16 @@ def shared_passages(
     """The documents' columns as struct ``row``, with the columns that ``finish`` adds.
 
     ``note(group, ids)`` gives for each distinct passage of a batch what its copies there
-    come to (group: the passage of each copy, ids: its document's id); for windows compared by
-    hash it also joins the batches' notes to their values. ``compare`` gets the
-    passages of one bucket as arrays and gives an int64 for each of their windows.
+    come to (group: the passage of each copy, ids: its document's id). ``compare`` gets the
+    passages of one bucket as arrays and gives a mark for each of their windows.
     ``finish`` gets the scan of a batch, the places of the windows in question and those
     values. ``result`` is the schema of what it returns.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batches, buckets = BATCHES_PER_PARTITION * partitions, partitions
-    distinct_docs, many_passages = spec.words, max(MANY_PASSAGES, 2 * batches)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    batches, buckets = partitions + size // BATCH_BYTES, partitions + size // BUCKET_BYTES
+    mark = np.dtype(spec.mark)
+    distinct_docs, many_passages = spec.words, MANY_PASSAGES
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(batches)).cast("int").alias("batch"),
         F.col(id_col).cast("long").alias("id"),
@@ -173,7 +200,7 @@ def shared_passages(
         own, number = keys >> np.uint64(32), batch["batch"][0].as_py()
         many = np.minimum(counts, 2).astype("<u2")
         many[np.searchsorted(keys, different)] |= np.minimum(times, 0x3FFF).astype("<u2") << 2
-        return _table(_KEYS, [(int(own[a]), number, keys[a:b].astype("<u4").tobytes(), many[a:b].tobytes()) for a, b in zip(*runs(own))])
+        return _table(_KEYS, [(int(own[a]), number, keys[a:b].astype("<u4").tobytes(), many[a:b].tobytes(), b"", b"") for a, b in zip(*runs(own))])
 
     def repeated_keys(bucket: pa.Table) -> pa.Table:
         sizes = [len(k) // 4 for k in bucket["keys"].to_pylist()]
@@ -186,21 +213,47 @@ def shared_passages(
         for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:]):
             own = place[a:b][again[place[a:b]]]
             if len(own):
-                rows.append((number, batch, keys[a:b][again[place[a:b]]].tobytes(), wide[own].tobytes()))
+                rows.append((number, batch, keys[a:b][again[place[a:b]]].tobytes(), wide[own].tobytes(), b"", b""))
         return _table(_KEYS, rows)
 
-    def send_passages(batch: pa.Table, repeated: pa.Table) -> pa.Table:
-        if not batch.num_rows or not repeated.num_rows:
-            return _table(_SENT, [])
-        scan = Scan(batch["text"], spec)
+    def keep_repeated(scan: Scan, repeated: pa.Table) -> np.ndarray:
+        """Keep the passages of repeated anchors; which of these anchors have very many."""
         known = np.concatenate([np.frombuffer(k, "<u4").astype(np.uint64) | np.uint64(b << 32) for b, k in zip(repeated["bucket"].to_pylist(), repeated["keys"].to_pylist())])
         order = np.argsort(known)
         hit, at = member(_short(scan.key, buckets), known[order])
         scan.keep(hit)
-        wide = _joined(repeated["counts"], bool)[order[at[hit]]]
+        return _joined(repeated["counts"], bool)[order[at[hit]]]
+
+    def send_windows(batch: pa.Table, repeated: pa.Table) -> pa.Table:
+        """The distinct windows at anchors with very many passages."""
+        if not batch.num_rows or not _joined(repeated["counts"], bool).any():
+            return _table(_WINDOWS, [])
+        scan = Scan(batch["text"], spec)
+        _, hashes, passage = scan.each_window(keep_repeated(scan, repeated), spec.length)
+        hashes, first, times = np.unique(hashes, return_index=True, return_counts=True)
+        anchors, times = scan.key[passage[first]].astype("<u8"), np.minimum(times, 2).astype(np.uint8)
+        own, number = _bucket(hashes, buckets), batch["batch"][0].as_py()
+        return _table(_WINDOWS, [(int(own[a]), number, *(c[a:b].tobytes() for c in (hashes, anchors, times))) for a, b in zip(*runs(own))])
+
+    def repeated_windows(sent: pa.Table) -> pa.Table:
+        """For each batch, those of its windows that stand in more than one place."""
+        hashes, anchors, times = (_joined(sent[c], t) for c, t in (("hashes", "<u8"), ("anchors", "<u8"), ("times", np.uint8)))
+        _, place = np.unique(hashes, return_inverse=True)
+        again = (np.bincount(place, weights=times) > 1)[place]
+        cuts, rows = np.cumsum([0, *(len(h) // 8 for h in sent["hashes"].to_pylist())]), []
+        for batch, a, b in zip(sent["batch"].to_pylist(), cuts, cuts[1:]):
+            if len(own := a + np.flatnonzero(again[a:b])):
+                rows.append((0, batch, b"", b"", hashes[own].tobytes(), np.unique(anchors[own]).tobytes()))
+        return _table(_KEYS, rows)
+
+    def send_passages(batch: pa.Table, repeated: pa.Table) -> pa.Table:
+        if not batch.num_rows or not repeated.num_rows:
+            return _table(_SENT, [])
+        scan = Scan(batch["text"], spec)
+        wide = keep_repeated(scan, repeated)
+        if wide.any():
+            scan.split(wide, np.unique(_joined(repeated["again"], "<u8")), spec.length)
         ids = batch["id"].combine_chunks().fill_null(NO_ID).to_numpy()
-        rows = window_rows(scan, wide, ids, batch["batch"][0].as_py()) if wide.any() else []
-        scan.keep(~wide)
         hashes, first, group = np.unique(scan.passage_hashes(), return_index=True, return_inverse=True)
         notes = note(group, ids[scan.doc])
         scan.keep(first)
@@ -210,44 +263,22 @@ def shared_passages(
         size, offset = scan.byte_stops() - begin, scan.bytes_of(scan.at) - begin
         own, number = _bucket(scan.key, buckets), batch["batch"][0].as_py()
         columns = [hashes[order].astype("<u8"), scan.key.astype("<u8"), size.astype("<i8"), offset.astype("<i4"), scan.windows.astype("<i4"), notes[order].astype("<i8")]
-        rows += [(int(own[a]), number, *(c[a:b].tobytes() for c in columns), scan.data[ranges(begin[a:b], size[a:b])].tobytes()) for a, b in zip(*runs(own))]
+        rows = [(int(own[a]), number, *(c[a:b].tobytes() for c in columns), scan.data[ranges(begin[a:b], size[a:b])].tobytes()) for a, b in zip(*runs(own))]
         return _table(_SENT, rows)
 
-    def window_rows(scan: Scan, wide: np.ndarray, ids: np.ndarray, number: int) -> list[tuple]:
-        """The distinct windows of these passages: hash, anchor, note, and in ``windows`` if one or more."""
-        _, hashes, passage = scan.each_window(wide, spec.length)
-        hashes, first, group, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        notes, own = note(group, ids[scan.doc[passage]]).astype("<i8"), _bucket(hashes, buckets)
-        anchors, times = scan.key[passage[first]].astype("<u8"), np.minimum(times, 2).astype("<i4")
-        return [(int(own[a]), number, hashes[a:b].tobytes(), anchors[a:b].tobytes(), b"", b"", times[a:b].tobytes(), notes[a:b].tobytes(), b"") for a, b in zip(*runs(own))]
-
-    def repeated_windows(sent: pa.Table) -> list[tuple]:
-        """The windows that stand in more than one place, for each batch that has them."""
-        hashes, anchors, times, notes = (_joined(sent[c], t) for c, t in (("hashes", "<u8"), ("anchors", "<u8"), ("windows", "<i4"), ("notes", "<i8")))
-        _, place = np.unique(hashes, return_inverse=True)
-        again, value = (np.bincount(place, weights=times) > 1)[place], note(place, notes)[place].astype("<i8")
-        cuts, rows = np.cumsum([0, *(len(h) // 8 for h in sent["hashes"].to_pylist())]), []
-        for batch, a, b in zip(sent["batch"].to_pylist(), cuts, cuts[1:]):
-            if len(own := a + np.flatnonzero(again[a:b])):
-                rows.append((batch, hashes[own].tobytes(), b"", value[own].tobytes(), anchors[own].tobytes()))
-        return rows
-
     def compare_passages(bucket: pa.Table) -> pa.Table:
-        by_hash = np.array([not s for s in bucket["sizes"].to_pylist()], bool)
-        rows = repeated_windows(bucket.filter(pa.array(by_hash))) if by_hash.any() else []
-        bucket = bucket.filter(pa.array(~by_hash))
         kinds = {"hashes": "<u8", "anchors": "<u8", "sizes": "<i8", "offsets": "<i4", "windows": "<i4", "notes": "<i8", "data": np.uint8}
         all_of = {k: _joined(bucket[k], v) for k, v in kinds.items()}
         marks = in_parts(all_of)
         cuts = np.cumsum([0, *(len(h) // 8 for h in bucket["hashes"].to_pylist())])
         places = np.r_[0, np.cumsum(all_of["windows"], dtype=np.int64)]
-        return _table(_FOUND, rows + [(batch, all_of["hashes"][a:b].tobytes(), all_of["windows"][a:b].tobytes(), marks[places[a] : places[b]].astype("<i8").tobytes(), b"") for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:])])
+        return _table(_FOUND, [(batch, all_of["hashes"][a:b].tobytes(), all_of["windows"][a:b].tobytes(), marks[places[a] : places[b]].tobytes(), b"", b"") for batch, a, b in zip(bucket["batch"].to_pylist(), cuts, cuts[1:])])
 
     def in_parts(sent: dict) -> np.ndarray:
         parts = len(sent["data"]) // PART_BYTES + 1
         part = ((sent["anchors"] & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)
         begin, place = (np.cumsum(sent[c], dtype=np.int64) - sent[c] for c in ("sizes", "windows"))
-        marks = np.empty(int(sent["windows"].sum()), np.int64)
+        marks = np.empty(int(sent["windows"].sum()), mark)
         for number in range(parts):
             if len(own := np.flatnonzero(part == number)):
                 some = {k: v[own] for k, v in sent.items() if k != "data"}
@@ -258,32 +289,24 @@ def shared_passages(
     def apply(batch: pa.Table, found: pa.Table) -> pa.Table:
         scan = Scan(batch["text"], spec)
         doc_ids = batch["id"].combine_chunks().fill_null(NO_ID).to_numpy()
-        by_hash = np.array([len(a) > 0 for a in found["anchors"].to_pylist()], bool)
-        more = windows_in_question(scan, found.filter(pa.array(by_hash)), doc_ids) if by_hash.any() else None
-        found = found.filter(pa.array(~by_hash))
-        hashes, windows, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("windows", "<i4"), ("marks", "<i8")))
+        if len(anchors := np.unique(_joined(found["anchors"], "<u8"))):
+            scan.split(member(scan.key, anchors)[0], np.unique(_joined(found["again"], "<u8")), spec.length)
+        hashes, windows, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("windows", "<i4"), ("marks", mark)))
         order = np.argsort(hashes)
         hit, at = member(scan.passage_hashes(), hashes[order])
         scan.keep(hit)
         at = order[at[hit]] if len(order) else at[hit]
         place = ranges(scan.window, scan.windows)
         value = marks[ranges((np.cumsum(windows, dtype=np.int64) - windows)[at], scan.windows)]
-        asked = place, value, np.repeat(doc_ids[scan.doc], scan.windows)
-        if more:
-            asked = tuple(map(np.concatenate, zip(asked, more)))
-        return pa.table({"row": batch["row"], **finish(scan, *asked)})
-
-    def windows_in_question(scan: Scan, found: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place, value and document id of the windows that were compared by hash."""
-        hashes, anchors, marks = (_joined(found[c], t) for c, t in (("hashes", "<u8"), ("anchors", "<u8"), ("marks", "<i8")))
-        order = np.argsort(hashes)
-        place, own, passage = scan.each_window(member(scan.key, np.unique(anchors))[0], spec.length)
-        hit, at = member(own, hashes[order])
-        return place[hit], marks[order[at[hit]]], ids[scan.doc[passage[hit]]]
+        return pa.table({"row": batch["row"], **finish(scan, place, value, np.repeat(doc_ids[scan.doc], scan.windows))})
 
     by_batch = dealt.groupBy("batch")
     repeated = by_batch.applyInArrow(send_keys, _KEYS).groupBy("bucket").applyInArrow(repeated_keys, _KEYS)
-    sent = by_batch.cogroup(repeated.groupBy("batch")).applyInArrow(send_passages, _SENT)
+    windows = by_batch.cogroup(repeated.groupBy("batch")).applyInArrow(send_windows, _WINDOWS)
+    again = windows.groupBy("bucket").applyInArrow(repeated_windows, _KEYS)
+    sent = by_batch.cogroup(repeated.union(again).groupBy("batch")).applyInArrow(send_passages, _SENT)
     found = sent.groupBy("bucket").applyInArrow(compare_passages, _FOUND)
+    nothing = [F.lit(b"").alias(c) for c in ("hashes", "windows", "marks")]
+    found = found.union(again.select("batch", *nothing, "again", "anchors"))
     row = dealt.schema["row"].dataType.simpleString()
     return by_batch.cogroup(found.groupBy("batch")).applyInArrow(apply, f"row {row}, {result}")

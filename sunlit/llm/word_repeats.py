@@ -73,5 +73,5 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
             "kept": pa.array([out[a:b] for a, b in zip(sums[scan.doc_start], sums[scan.doc_stop])], pa.binary()).cast(pa.string()),
         }
 
-    spec = Windows(window, max(1, window * 8 // 13), words=True)
+    spec = Windows(window, max(1, window * 8 // 13), words=True, mark="<i8")
     return shared_passages(docs, id_col, text_col, spec, smallest, first_owner, cut, "n_words long, n_removed long, kept string")

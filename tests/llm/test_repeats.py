@@ -58,11 +58,11 @@ def test_many_different_passages_at_one_anchor(spark, monkeypatch):
         monkeypatch.setattr(passages, "MANY_PASSAGES", 1 << 30)
         want = sorted(map(str, remove(docs).collect()))
         monkeypatch.setattr(passages, "MANY_PASSAGES", 0)
-        by_hash = remove(docs)
-        assert sorted(map(str, by_hash.collect())) == want
+        reduced = remove(docs)
+        assert sorted(map(str, reduced.collect())) == want
     data = {i: t.encode() for i, t in texts.items()}
     times = Counter(d[j : j + 400] for d in data.values() for j in range(len(d) - 399))
-    for r in by_hash.collect():
+    for r in reduced.collect():
         own, gone = data[r.row.doc_id], set()
         for j in range(len(own) - 399):
             if times[own[j : j + 400]] > 1:
@@ -70,6 +70,22 @@ def test_many_different_passages_at_one_anchor(spark, monkeypatch):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(own) if k not in gone)
 
 
+def test_ten_thousand_passages_at_the_end_of_a_header(spark):
+    rng = random.Random(9)
+    header = "".join(rng.choices("abcdefgh ", k=410))
+    texts = [header + "".join(rng.choices("abcdefgh", k=30)) for _ in range(10_000)]
+    texts += [t[5:] for t in texts[:50]]
+    times = Counter(t[j : j + 400] for t in texts for j in range(len(t) - 399))
+    for r in remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        own, end = texts[r.row.doc_id], 0
+        kept = []
+        for j in range(len(own) - 399):
+            if times[own[j : j + 400]] > 1:
+                kept.append(own[end:j])
+                end = j + 400
+        assert r.kept.decode() == "".join(kept) + own[end:]
+
+
 def test_repeated_ids_empty_tables_and_other_columns(spark, docs, no_docs):
     text = " ".join(f"w{i}" for i in range(20))
     twice = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
