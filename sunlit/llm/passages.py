@@ -85,7 +85,8 @@ class Scan:
         self.windows = end - self.window
         self.unit_stop = end - 1 + spec.length
         self.at = anchor[self.window]
-        self.key = grams[self.at]
+        # The least hashes all have low high bits, by which buckets are chosen.
+        self.key = mix(grams[self.at])
         self.doc = np.searchsorted(self.first, self.window, side="right") - 1
 
     def keep(self, which: np.ndarray) -> None:
