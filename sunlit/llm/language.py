@@ -9,14 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-#: Texts the model is fitted on (about), and words kept for each language.
+#: Texts the model is fitted on (about), with all of their words.
 TRAIN_TEXTS = 20_000
-TRAIN_WORDS = 50_000
 LONGEST_GRAM = 4
 #: Numbers a worker keeps for the text pieces it has met; beyond it starts anew.
 _CACHED = 8_000_000
@@ -125,9 +124,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in zip(*rows[i : i + 50_000])], ["lang", "word", "n"])
 
     words = chosen.select("text", "lang").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TRAIN_WORDS).collect():
+    for row in words.toLocalIterator():
         counts[row["lang"]][row["word"]] = row["n"]
     return LanguageModel(counts)
 

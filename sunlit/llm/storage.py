@@ -31,9 +31,19 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+
+
+def create_folder(uri: str) -> None:
+    """Make a folder, so that it can be read even if no task writes a file."""
+    system, path = _located(uri)
+    system.create_dir(path, recursive=True)
+
+
 def write_file(uri: str, parts: list[bytes]) -> None:
     """Write a file whole or not at all; a repeated attempt replaces it by the same content."""
-    system, path = fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+    system, path = _located(uri)
     system.create_dir(os.path.dirname(path), recursive=True)
     part = f"{os.path.dirname(path)}/_{os.path.basename(path)}.{uuid.uuid4().hex}"
     with system.open_output_stream(part) as out:

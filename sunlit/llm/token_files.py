@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .encoding import documents_with_end
-from .storage import write_file
+from .storage import create_folder, write_file
 from .wavelet import BitPlane, WaveletMatrix
 
 MAGIC = b"TOKWM001"
@@ -60,6 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     ids keep each its own entry, in any order. Columns: ``partition``, ``file``, ``tokens``.
     A repeated task writes the same files again under the same names.
     """
+    create_folder(folder)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(json.loads(definition)["model"]["vocab"].values()).bit_length()

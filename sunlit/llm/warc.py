@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import write_file
+from .storage import create_folder, write_file
 
 #: Number of fields in a header line, by version of the archive.
 ARC_FIELDS = {b"1": 5, b"2": 10}
@@ -121,7 +121,9 @@ def convert_archives(arcs: DataFrame, folder: str, least_payload: int = 0) -> Da
 
     Returns ``file`` and ``records``, and writes when that is evaluated. Payloads below
     ``least_payload`` bytes are never revisits. Ties in capture time go to the larger id.
+    Without archives the folder is empty.
     """
+    create_folder(folder)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

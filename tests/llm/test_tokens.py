@@ -61,6 +61,7 @@ def test_files_hold_every_id_in_order(spark, docs, no_docs, texts, definitions,
     name = next(n for n in os.listdir(tmp_path / "t") if n.endswith(".tokens"))
     assert TokenFile((tmp_path / "t" / name).read_bytes()).tokens.access(np.array([0])).shape == (1,)
     assert write_token_files(no_docs, str(tmp_path / "none"), definition).count() == 0
+    assert read_token_files(spark, str(tmp_path / "none"), {}).count() == 0
 
 
 def test_packing_places_every_id_once(docs, no_docs, texts, definitions):

@@ -37,6 +37,12 @@ def test_conversion_round_trip(spark, tmp_path):
     assert bytes(got["http://b/2"].payload) == b"" and got["http://b/2"].record_type == "response"
 
 
+def test_no_archives(spark, tmp_path):
+    (tmp_path / "arcs").mkdir()
+    assert convert_archives(archives(spark, str(tmp_path / "arcs")), str(tmp_path / "warcs")).count() == 0
+    assert read_warc(spark, str(tmp_path / "warcs")).count() == 0
+
+
 def test_broken_archives_are_refused():
     whole = arc(1, [("http://a/", "20100102030405", "text/html", b"0123456789")], False)
     for data in (whole[:-5], b"no archive\n", whole.replace(b"filedesc", b"filedes")):
