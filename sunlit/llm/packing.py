@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, limit: int
                     columns = [batch["id"].take(pa.array(doc[own])), start[own], length[own], pa.array(ids, pa.binary()), counts[doc[own]], np.full(len(ids), number), place[own]]
                     yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [f.split()[0] for f in _PIECES.split(", ")])
 
-    pieces = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, _PIECES), "pieces")
+    pieces = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, _PIECES), "pieces", compression="zstd")
     by_chunk = pieces.groupBy("length", "chunk").count()
     earlier = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = saved(by_chunk.select("length", "chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base")), "bases")

@@ -24,10 +24,10 @@ def shared_folder(spark: SparkSession, kind: str) -> str:
     return f"{root.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, kind: str) -> DataFrame:
+def saved(df: DataFrame, kind: str, **options: str) -> DataFrame:
     """The rows written to shared storage and read back, so that lost executors cost no rework."""
     path = shared_folder(df.sparkSession, kind)
-    df.write.options(**_SMALL_BUFFERS).parquet(path)
+    df.write.options(**_SMALL_BUFFERS, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
