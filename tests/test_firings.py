@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from sunlit import schemas
 from sunlit.operators import windows
 from sunlit.session import new_scratch_dir
@@ -33,3 +35,12 @@ def test_one_window_fires_early_on_time_and_late(spark):
     want = windows.window_metrics(spark.createDataFrame(kept, schemas.LANDED_READING)).collect()
     merged = windows.finish_windows(windows.merge_partials(stored.where("firing <> 'dropped'"))).collect()
     assert sorted(map(tuple, merged)) == sorted(map(tuple, want))
+
+
+def test_readings_of_a_task_are_added_up_before_the_state():
+    names = [column.split()[0] for column in firings._PANES.split(", ")]
+    rows = [{name: 1 for name in names} | {"plant_id": plant, "bucket": bucket, "first": i, "last": i}
+            for i, (plant, bucket) in enumerate([("p", 0), ("q", 0), ("p", 0), ("p", 900)])]
+    panes = pa.Table.from_batches(firings._partial_panes(pa.RecordBatch.from_pylist([row]) for row in rows)).to_pylist()
+    assert sorted((p["plant_id"], p["bucket"], p["reading_count"], p["first"], p["last"], p["power_total_units"]) for p in panes) == [
+        ("p", 0, 2, 0, 2, 2), ("p", 900, 1, 3, 3, 1), ("q", 0, 1, 1, 1, 1)]
