@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from corpus_pipeline import known_language
-from sunlit.llm import decontaminate, simhash
+from sunlit.llm import decontaminate, language, simhash
 from sunlit.llm.components import min_labels
 from sunlit.llm.decontaminate import remove_test_items
 from sunlit.llm.language import fit_languages, identify_languages
@@ -104,6 +105,16 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred == "und" for r in identify_languages(odd, model).collect()] == [True, True, True, False]
 
 
+def test_a_language_model_keeps_few_words_it_has_met(monkeypatch):
+    monkeypatch.setattr(language, "_CACHED", 1 << 20)
+    model = language.LanguageModel({"aa": {"abc": 3, "bad": 1}, "bb": {"cde": 2, "fed": 4}})
+    texts = [" ".join(f"{a}{b}{c}" for c in "abcdefghijklmnop" for b in "abcdefghijklmnop") for a in map(chr, range(0x4E00, 0x4E00 + 80))]
+    want = [model.predict(pa.array([t])) for t in texts]
+    assert 100 * len(model.known) < 1 << 20
+    found, score = model.predict(pa.array(texts))
+    assert found == [f for f, _ in want for f in f] and np.allclose(score, [s[0] for _, s in want])
+
+
 def test_texts_stay_without_any_language_label(spark):
     rows = [(1, "some text", None), (2, "漢字", None), (3, "12 ½ --", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
