@@ -42,6 +42,14 @@ def test_a_small_cache_changes_no_id(definitions, texts, name):
         assert encoder.encode(pa.array(some))[0].tolist() == [i for t in some for i in model.encode(t, add_special_tokens=False).ids]
 
 
+def test_marks_and_line_ends_make_no_new_words(definitions):
+    definition, words = definitions["byte_bpe_50k.json"], ["sunny", "État", "Полдень", "panel", "naïf"]
+    texts = [f"{a} {a}{mark}{b} {b}" for a in words for b in words for mark in (",\n", ".\n", "!\n", ", ", ") (", "\t", "\r\n", "...\n\n", "7")]
+    encoder = WordEncoder(definition)
+    assert encoder.encode(pa.array(texts))[0].tolist() == [i for ids in ids_of(definition, dict(enumerate(texts))).values() for i in ids[:-1]]
+    assert len(encoder.words) < 40
+
+
 def test_wavelet_matrix_answers():
     values = np.random.default_rng(1).integers(0, 300, 5000)
     matrix, every = WaveletMatrix.of(values, 9), np.arange(5000)
