@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sunlit.llm import alignment
 from sunlit.llm.alignment import align_tokens, alignment_digests, join_fragments, link_counts
 
 
@@ -88,3 +89,19 @@ def test_fragments_join_in_any_order():
 def test_no_documents(no_docs, definitions, pieces):
     aligned = align_tokens(no_docs, definitions["byte_bpe_50k.json"], pieces)
     assert alignment_digests(aligned, link_counts(aligned)).collect() == []
+
+
+def test_few_aligned_texts_are_in_memory_at_once(spark, docs, definitions, pieces, monkeypatch):
+    names = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes, store = [], alignment.saved
+
+    def watched(df, kind):
+        sizes.append([int(spark.conf.get(n)) for n in names])
+        return store(df, kind)
+
+    aligned = align_tokens(docs, definitions["byte_bpe_50k.json"], pieces)
+    before = [spark.conf.get(n) for n in names]
+    monkeypatch.setattr(alignment, "saved", watched)
+    assert alignment_digests(aligned, link_counts(aligned)).count() == docs.count()
+    assert len(sizes) == 1 and sizes[0][0] <= 100 and sizes[0][1] <= 500
+    assert [spark.conf.get(n) for n in names] == before
